@@ -1,0 +1,155 @@
+"""The arithmetic inside one task of `landing_blocks`: scoring a block's customers with numpy."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+SCORED_COLUMNS = ("user_id", "product_id", "score", "paths", "rank", "in_doubt")
+
+
+@dataclass(frozen=True)
+class BlockScorer:
+    """Ranks the products of one block for each customer that the block has to answer.
+
+    Long lists are numbered: first those of `hubs`, then those of the `wide_baskets`. `in_doubt`
+    tells how many of a customer's places a product from outside the block could still take. A
+    customer without any product is reported by one row of rank 0.
+    """
+
+    hubs: list[int]
+    wide_baskets: int
+    head_length: int
+    k: int
+    exclude_owned: bool
+
+    def score(self, baskets: pa.Table, products: pa.Table) -> pa.Table:
+        rows = [np.empty((len(SCORED_COLUMNS), 0), np.int64)]
+        if baskets.num_rows:
+            block = _Block(self, baskets, products.sort_by("product_id"))
+            rows += map(block.rank_for, np.flatnonzero(baskets["asking"].to_numpy()))
+        return pa.table(dict(zip(SCORED_COLUMNS, np.concatenate(rows, axis=1))))
+
+
+class _Rows:
+    """Finds the entries of chosen rows in flat arrays that are sorted by row."""
+
+    def __init__(self, row_of_entry: np.ndarray, rows: int):
+        self.sizes = np.bincount(row_of_entry, minlength=rows)
+        self.ends = np.cumsum(self.sizes)
+
+    def entries(self, rows: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[rows]
+        shifts = np.repeat(self.ends[rows] - np.cumsum(sizes), sizes)
+        return shifts + np.arange(len(shifts))
+
+
+class _Block:
+    """A block's baskets and products, with products numbered in the order of their ids.
+
+    Arrays with a first axis of two hold the score and the number of paths.
+    """
+
+    def __init__(self, scorer: BlockScorer, baskets: pa.Table, products: pa.Table):
+        self.scorer = scorer
+        self.user_ids = baskets["user_id"].to_numpy()
+        self.product_ids = products["product_id"].to_numpy()
+        self.sales = np.stack([products["product_total_order"], products["buyers"]])
+        self.hub_list = np.full(len(self.product_ids), -1)
+        for number, hub in enumerate(scorer.hubs):
+            self.hub_list[self.product_ids == hub] = number
+
+        buyer, (product_id, self.bought) = _flatten(baskets["basket"])
+        self.product = np.searchsorted(self.product_ids, product_id)
+        self.baskets = _Rows(buyer, len(self.user_ids))
+        ordinary = np.flatnonzero(self.hub_list[self.product] < 0)
+        by_product = ordinary[np.argsort(self.product[ordinary])]
+        self.buyers = _Rows(self.product[by_product], len(self.product_ids))
+        self.buyer, self.buyer_bought = buyer[by_product], self.bought[by_product]
+
+        product, (number, *values) = _flatten(products["listings"])
+        self.lists = np.zeros((2, len(scorer.hubs) + scorer.wide_baskets, len(self.product_ids)))
+        self.lists[:, number, product] = values
+        # A wide basket's counts make up its factor. As a list it only says what is in it.
+        self.wide_factors = self.lists[:, len(scorer.hubs) :] * (self.hub_list < 0)
+        self.lists[0, len(scorer.hubs) :] = self.lists[1, len(scorer.hubs) :]
+        self.heads = [_best(values, scorer.head_length) for values in self.lists[0]]
+        self.slot = np.empty(len(self.product_ids), np.intp)
+
+    def rank_for(self, customer: int) -> np.ndarray:
+        """The customer's rows of the result, as one array per column."""
+        own = self.baskets.entries(np.array([customer]))
+        owned, bought = self.product[own], self.bought[own]
+        factors = self._list_factors(owned)
+        lists = np.flatnonzero(factors[0])
+        reached, weights = self._through_peers(owned)
+
+        # Every product gets one of the places at which it occurs, and its sums gather there.
+        products = np.concatenate([reached, owned, *(self.heads[number] for number in lists)])
+        places = np.arange(len(products))
+        self.slot[products] = places
+        slots = self.slot[products]
+        sums = np.stack(
+            [np.bincount(slots[: len(reached)], weight, len(products)) for weight in weights],
+            dtype=float,
+        )
+        # Paths through the customer themself, or back to the product they came by, do not count.
+        sums[0, self.slot[owned]] -= bought.sum() + self.sales[0, owned] - bought
+        sums[1, self.slot[owned]] -= len(owned) + self.sales[1, owned] - 1
+        if self.scorer.exclude_owned:
+            sums[0, self.slot[owned]] = -np.inf
+        scores, paths = sums
+        for number in lists:
+            scores += factors[0, number] * self.lists[0, number][products]
+        scores[slots != places] = 0
+
+        best = _best(scores, self.scorer.k, products)
+        top = products[best]
+        paths = paths[best] + factors[1] @ self.lists[1][:, top]
+        in_doubt = self._places_in_doubt(top, scores[best], factors[0])
+        rows = np.zeros((len(SCORED_COLUMNS), max(len(top), 1)), np.int64)
+        rows[0], rows[-1] = self.user_ids[customer], in_doubt
+        rows[1, : len(top)] = self.product_ids[top]
+        rows[2:5, : len(top)] = scores[best], paths, np.arange(1, len(top) + 1)
+        return rows
+
+    def _list_factors(self, owned: np.ndarray) -> np.ndarray:
+        """How often each long list counts for a customer."""
+        factors = np.zeros(self.lists.shape[:2])
+        hub_lists = self.hub_list[owned]
+        factors[:, hub_lists[hub_lists >= 0]] = 1
+        factors[:, len(self.scorer.hubs) :] = self.wide_factors[:, :, owned].sum(axis=2)
+        return factors
+
+    def _through_peers(self, owned: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The basket entries of all who share an ordinary product, each with its peer's weight."""
+        shared = self.buyers.entries(owned)
+        peers, peer, paths = np.unique(self.buyer[shared], return_inverse=True, return_counts=True)
+        weights = np.bincount(peer, self.buyer_bought[shared]), paths.astype(float)
+        sizes = self.baskets.sizes[peers]
+        return self.product[self.baskets.entries(peers)], [np.repeat(w, sizes) for w in weights]
+
+    def _places_in_doubt(self, top: np.ndarray, scores: np.ndarray, factors: np.ndarray) -> int:
+        """A product that was not scored is, in every long list, behind the last of the head."""
+        bound, first_tie = 0, 0
+        for number in np.flatnonzero(factors):
+            if len(self.heads[number]) == self.scorer.head_length:
+                last = self.heads[number][-1]
+                bound += factors[number] * self.lists[0, number, last]
+                first_tie = max(first_tie, last + 1)
+        proven = (scores > bound) | ((scores == bound) & (top < first_tie))
+        return self.scorer.k - int(proven.sum()) if bound else 0
+
+
+def _flatten(column: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A column of struct arrays as the row of each entry, and one flat array per field."""
+    rows = np.repeat(np.arange(len(column)), pc.list_value_length(column).fill_null(0))
+    return rows, [field.to_numpy() for field in pc.list_flatten(column).flatten()]
+
+
+def _best(values: np.ndarray, k: int, ties: np.ndarray | None = None) -> np.ndarray:
+    """The places of the `k` greatest positive whole numbers in order; equal ones by `ties`."""
+    kth = np.partition(values, -k)[-k] if len(values) > k else 0
+    places = np.flatnonzero(values >= max(kth, 1))
+    return places[np.lexsort((places if ties is None else ties[places], -values[places]))[:k]]
