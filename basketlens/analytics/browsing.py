@@ -7,7 +7,9 @@ from basketlens.functions.events import INTERACTION_EVENTS, IS_INTERACTION, IS_T
 from basketlens.functions.times import HOUR, slot_of
 from basketlens.graph.counts import USER_PRODUCT
 from basketlens.graph.model import catalogued
+from basketlens.operators.parallel import union_all
 from basketlens.operators.ranking import LIST_LENGTH, top_per_group
+from basketlens.sources.scratch import materialize
 
 # A longer pause than this ends a visit.
 PAUSE_SECONDS = 30 * 60
@@ -19,24 +21,29 @@ _STRETCH_SECONDS = 6 * HOUR
 def product_funnel(events: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, the users who viewed it, then added it to the cart, then paid for it."""
     steps = events.where(f"{IS_TRACEABLE} AND {IS_INTERACTION}")
-    viewers = (
-        steps.groupBy(*USER_PRODUCT)
+    viewers = materialize(
+        steps.where("event <> 'addtocart'")
+        .groupBy(*USER_PRODUCT)
         .agg(
             expr("min(if(event = 'view', ts, NULL)) AS viewed_at"),
             expr("max(if(event = 'transaction', ts, NULL)) AS last_paid_at"),
         )
         .where("viewed_at IS NOT NULL")
     )
-    adds = steps.where("event = 'addtocart'").select(*USER_PRODUCT, "ts")
+    carters = (
+        steps.where("event = 'addtocart'")
+        .join(viewers, USER_PRODUCT)
+        .where("ts >= viewed_at")
+        .groupBy(*USER_PRODUCT)
+        .agg(expr("bool_or(ts <= last_paid_at) IS TRUE AS paid"))
+    )
     funnel = (
-        viewers.join(adds, USER_PRODUCT, "left")
-        .groupBy(*USER_PRODUCT, "last_paid_at")
-        .agg(expr("min(if(ts >= viewed_at, ts, NULL)) AS added_at"))
+        union_all([viewers, carters])
         .groupBy("product_id")
         .agg(
-            expr("count(*) AS viewers"),
-            expr("count(added_at) AS carters"),
-            expr("count_if(last_paid_at >= added_at) AS converters"),
+            expr("count(viewed_at) AS viewers"),
+            expr("count(paid) AS carters"),
+            expr("count_if(paid) AS converters"),
         )
     )
     return catalogued(funnel, products).selectExpr("*", "converters / viewers AS conversion")

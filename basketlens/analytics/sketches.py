@@ -11,6 +11,9 @@ from basketlens.operators.timelines import gaps_in_days
 # 2^14 registers: at most 8 KB per summary, with a standard error below 1%.
 VISITOR_SKETCH_BITS = 14
 
+# The sketches of a large scan are merged in this many groups first, not all by one task.
+MERGE_TASKS = 256
+
 # Quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2000
 GAP_PERCENTILES = (25, 50, 75, 95)
@@ -42,23 +45,24 @@ def reach_by_period(monthly: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.002) -> DataFrame:
-    """The products and users that hold at least `share` of the log, in one pass without a shuffle.
+    """The products and users that hold at least `share` of the log, without counting all.
 
     A frequent-items sketch of m counters is off by at most 3.5 / m of the rows. It is sized for an
     error below a quarter of `share`, and reports ids above three quarters of it: none that reaches
     the share is missed, and none below half of it is returned.
     """
     reported, counters = round(2 / share), round(16 / share)
-
-    def summary(kind: str, column: str) -> str:
-        top = f"approx_top_k({column}, {reported}, {counters}) FILTER (WHERE {column} IS NOT NULL)"
-        return f"struct('{kind}' AS kind, count({column}) AS total, {top} AS top)"
-
-    kinds = f"array({summary('product', 'product_id')}, {summary('user', 'user_id')})"
     return (
-        events.selectExpr(f"{kinds} AS kinds")
-        .selectExpr("inline(kinds)")
-        .selectExpr("kind", "total", "inline(top)")
+        events.selectExpr(
+            "stack(2, 'product', product_id, 'user', user_id) AS (kind, id)",
+            f"spark_partition_id() % {MERGE_TASKS} AS merger",
+        )
+        .where("id IS NOT NULL")
+        .groupBy("kind", "merger")
+        .agg(expr("count(*) AS total"), expr(f"approx_top_k_accumulate(id, {counters}) AS sketch"))
+        .groupBy("kind")
+        .agg(expr("sum(total) AS total"), expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .selectExpr("kind", "total", f"inline(approx_top_k_estimate(sketch, {reported}))")
         .where(f"count >= {0.75 * share}D * total")
         .selectExpr("kind", "item AS id", "count AS estimated_count")
     )

@@ -1,0 +1,74 @@
+"""The arithmetic inside one task of `walks.visit_shares`, for a graph small enough to copy."""
+
+import numpy as np
+import pyarrow as pa
+
+from basketlens.operators.csr import RowIndex
+
+CREDIT_COLUMNS = "user_id BIGINT, product_id BIGINT, credit DOUBLE"
+
+_TARGETS_AT_ONCE = 8
+
+
+def trace_credit(edges: pa.Table, tasks: int, go_on: float, threshold: float) -> pa.Table:
+    """All credit that reaches the `wanted` users from this task's share of the products."""
+    user_ids, user = np.unique(edges["user_id"], return_inverse=True)
+    product_ids, product = np.unique(edges["product_id"], return_inverse=True)
+    wanted = np.bincount(user, edges["wanted"].to_numpy()) > 0
+    users = _Side(user, product, go_on * edges["from_product"].to_numpy(), threshold)
+    products = _Side(product, user, go_on * edges["from_user"].to_numpy(), threshold)
+    own_targets = np.arange(edges["task"][0].as_py(), len(product_ids), tasks)
+
+    tables = []
+    for targets in np.array_split(own_targets, len(own_targets) // _TARGETS_AT_ONCE + 1):
+        senders = products.receive(targets * _TARGETS_AT_ONCE + np.arange(len(targets)), 1.0)
+        while len(senders):
+            senders = products.receive(*users.send(users.receive(*products.send(senders))))
+        products.settle()
+        cells, credit = users.settle()
+        reached, target = np.divmod(cells, _TARGETS_AT_ONCE)
+        columns = [user_ids[reached], product_ids[targets[target]], credit]
+        tables.append(pa.table(columns, ["user_id", "product_id", "credit"]).filter(wanted[reached]))
+    return pa.concat_tables(tables).combine_chunks()
+
+
+class _Side:
+    """The users or the products. A cell holds one node's credit for one of the current targets."""
+
+    def __init__(self, node: np.ndarray, other: np.ndarray, chance: np.ndarray, threshold: float):
+        self.threshold = threshold
+        nodes, by_node = node.max() + 1, np.argsort(node)
+        self.edges = RowIndex(node, nodes)
+        self.first_cell, self.chance = other[by_node] * _TARGETS_AT_ONCE, chance[by_node]
+        self.held, self.passed = np.zeros((2, nodes * _TARGETS_AT_ONCE))
+        self.place = np.empty(nodes * _TARGETS_AT_ONCE, np.intp)
+        self.used = [np.empty(0, np.intp)]
+
+    def receive(self, cells: np.ndarray, amounts: np.ndarray | float) -> np.ndarray:
+        """Add credit, and return the cells that now hold enough to pass it on."""
+        self.used.append(cells[self.held[cells] == 0])
+        np.add.at(self.held, cells, amounts)
+        return self._distinct(cells[self.held[cells] > self.threshold])
+
+    def send(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Empty cells, and return the cells of the other side with the amounts due to them."""
+        credit = self.held[cells]
+        self.passed[cells] += credit
+        self.held[cells] = 0
+        node, target = np.divmod(cells, _TARGETS_AT_ONCE)
+        edges, degree = self.edges.entries(node), self.edges.sizes[node]
+        receivers = self.first_cell[edges] + target.repeat(degree)
+        return receivers, self.chance[edges] * credit.repeat(degree)
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the used cells with all that they received, and clear them for new targets."""
+        cells = self._distinct(np.concatenate(self.used))
+        received = self.held[cells] + self.passed[cells]
+        self.held[cells] = self.passed[cells] = 0
+        del self.used[1:]
+        return cells, received
+
+    def _distinct(self, cells: np.ndarray) -> np.ndarray:
+        places = np.arange(len(cells))
+        self.place[cells] = places
+        return cells[self.place[cells] == places]

@@ -3,65 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from basketlens.functions.ids import is_one_of
-from basketlens.operators.hubs import common_hubs, find_hubs, hub_bit
-from basketlens.operators.parallel import salted_join
-from basketlens.operators.ranking import top_per_group
+from basketlens.operators.hubs import Hubs, common_hubs
+from basketlens.operators.ranking import LIST_LENGTH, top_per_group
 from basketlens.sources.scratch import materialize
 
 
-def copurchase_neighbours(purchases: DataFrame, k: int = 10) -> DataFrame:
+def copurchase_neighbours(purchases: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each customer, the `k` others with the most purchases of the products that both bought.
 
     Only buyers of ordinary products are paired. Through hubs alone, all customers with the same
     hubs have the same best neighbours, so those are found once per combination of hubs.
     """
-    hubs = find_hubs(purchases, "product_id")
-    is_hub = is_one_of("product_id", hubs)
-    counts = [f"hub_{bit}" for bit in range(len(hubs))]
+    hubs = Hubs.among(purchases, "product_id")
     profiles = materialize(
         purchases.groupBy("user_id").agg(
-            expr(f"bit_or({hub_bit('product_id', hubs)}) AS hubs"),
+            expr(f"bit_or({hubs.bit}) AS hubs"),
             *(
-                expr(f"sum(if(product_id = {hub}L, total_order, 0)) AS {count}")
-                for hub, count in zip(hubs, counts)
+                expr(f"sum(if(product_id = {hub}L, total_order, 0)) AS bought_{number}")
+                for number, hub in enumerate(hubs.ids)
             ),
         )
     )
-    masks = profiles.select("user_id", "hubs")
-    others = profiles.withColumnsRenamed({"user_id": "other_id", "hubs": "other_hubs"})
-
-    def hub_weight(mask: str) -> str:
-        return " + ".join(["0L", *(f"bit_get({mask}, {bit}) * {n}" for bit, n in enumerate(counts))])
-
-    ordinary = purchases.where(f"NOT {is_hub}")
-    theirs = ordinary.selectExpr("product_id", "user_id AS other_id", "total_order")
-    joined = (
-        salted_join(ordinary.select("user_id", "product_id"), theirs, ["product_id"], "user_id")
-        .selectExpr("user_id", "other_id", "1L AS shared", "total_order AS weight")
-    )
-
-    common = common_hubs(masks)
-    heaviest = top_per_group(
-        profiles.join(common, "hubs"), "common", f"{hub_weight('common')} DESC, user_id", k + 1
-    )
-    offers = common.join(heaviest.selectExpr("common", "user_id AS other_id"), "common")
-    leaders = masks.join(offers.drop("common").distinct(), "hubs").selectExpr(
-        "user_id", "other_id", "0L AS shared", "0L AS weight"
-    )
-
+    ordinary = purchases.where(f"NOT {hubs.test}")
+    theirs = ordinary.selectExpr("product_id", "user_id AS other_id", "total_order AS weight")
+    joined = hubs.pair_up(ordinary.select("user_id", "product_id"), theirs, split_by="user_id")
     neighbours = (
-        joined.union(leaders)
+        joined.unionByName(_hub_neighbours(profiles, hubs, k), allowMissingColumns=True)
         .where("user_id <> other_id")
         .groupBy("user_id", "other_id")
-        .agg(expr("sum(shared) AS shared"), expr("sum(weight) AS weight"))
-        .join(masks, "user_id")
-        .join(others, "other_id")
+        .agg(expr("count(product_id) AS shared"), expr("coalesce(sum(weight), 0) AS weight"))
+        .join(profiles.selectExpr("user_id", "hubs AS own_hubs"), "user_id")
+        .join(profiles.withColumnRenamed("user_id", "other_id"), "other_id")
         .selectExpr(
             "user_id",
             "other_id",
-            "shared + bit_count(hubs & other_hubs) AS shared_products",
-            f"weight + {hub_weight('hubs')} AS weight",
+            "shared + bit_count(own_hubs & hubs) AS shared_products",
+            f"weight + {_purchases_of(hubs, 'own_hubs')} AS weight",
         )
     )
     return top_per_group(neighbours, "user_id", "weight DESC, other_id", k)
+
+
+def _hub_neighbours(profiles: DataFrame, hubs: Hubs, k: int) -> DataFrame:
+    """Each customer with the `k + 1` heaviest buyers of each combination of their hubs."""
+    common = common_hubs(profiles)
+    order = f"{_purchases_of(hubs, 'common')} DESC, user_id"
+    heaviest = top_per_group(profiles.join(common, "hubs"), "common", order, k + 1)
+    offers = common.join(heaviest.selectExpr("common", "user_id AS other_id"), "common")
+    return profiles.join(offers.drop("common").distinct(), "hubs").select("user_id", "other_id")
+
+
+def _purchases_of(hubs: Hubs, mask: str) -> str:
+    """SQL for a profile's purchases of the hubs in `mask`."""
+    return " + ".join(["0L", *(f"bit_get({mask}, {n}) * bought_{n}" for n in range(len(hubs)))])

@@ -43,13 +43,13 @@ def predict_conversions(shop: Shop, store: Store) -> DataFrame:
         ),
         add="CAST(max(if(atc_count > 0, ts, NULL)) AS STRING)",
     )
-    adds = activity.where("atc_count > 0").select(*USER_PRODUCT, "ts").distinct()
+    adds = totals_before(activity, USER_PRODUCT, _ACTIVITIES, "pair", wanted="atc_count > 0")
+    users = totals_before(activity, ["user_id"], _ACTIVITIES, "user", wanted="atc_count > 0")
     payments = activity.where("trans_count > 0")
     recent = f"ts > try_cast('{latest['add']}' AS TIMESTAMP_NTZ) - INTERVAL {HELD_OUT_DAYS} DAYS"
     examples = (
         followed_within_a_day(adds, "ts", payments, USER_PRODUCT, same_time=True)
-        .join(totals_before(activity, ["user_id"], _ACTIVITIES, "user"), ["user_id", "ts"])
-        .join(totals_before(activity, USER_PRODUCT, _ACTIVITIES, "pair"), [*USER_PRODUCT, "ts"])
+        .join(users, ["user_id", "ts"])
         .selectExpr("*", f"{recent} AS held_out", "CAST(followed AS INT) AS label")
     )
     model, scored = fit_logistic(examples, FEATURES)

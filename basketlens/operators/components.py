@@ -1,19 +1,28 @@
 """Connected components by repeated contraction (Boegeholz, Brand and Todor, 2020)."""
 
-from itertools import count
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from basketlens.operators.parallel import ship_with_tasks
 from basketlens.sources.scratch import materialize, materialize_and_measure
 
+ship_with_tasks(sys.modules[__name__])
+
+# Once contraction has left no more links than this (4 MB), one task finishes faster than a pass.
+REMAINDER_LINKS = 250_000
+
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link between `id` and `other_id`, and its mirror image."""
     return links.selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
     """For every `id` that has a link, a `root`: one node that its whole component agrees on.
 
     In each pass every node merges into the first of its neighbourhood under a fresh pseudo-random
@@ -22,16 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     merges = []
-    for seed in count():
-        order = f"least(struct(xxhash64(id, {seed}), id), struct(xxhash64(other_id, {seed}), other_id AS id))"
-        merge = materialize(
-            both_directions(links).groupBy("id").agg(expr(f"min({order}).id AS root"))
-        )
-        merges.append(merge)
-        links, left = materialize_and_measure(_contract(links, merge), links="count(*)")
-        if not left["links"]:
+    while True:
+        merges.append(materialize(_first_neighbours(links, seed=len(merges))))
+        links, left = materialize_and_measure(_contract(links, merges[-1]), links="count(*)")
+        if left["links"] <= remainder_links:
             break
-    roots = merges.pop()
+    roots = links.coalesce(1).mapInArrow(_finish, "id BIGINT, root BIGINT")
     for merge in reversed(merges):
         onward = roots.selectExpr("id AS root", "root AS final_root")
         roots = merge.join(onward, "root", "left").selectExpr(
@@ -40,6 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    own, other = (f"struct(xxhash64({node}, {seed}), {node} AS id)" for node in ("id", "other_id"))
+    return both_directions(links).groupBy("id").agg(expr(f"min(least({own}, {other})).id AS root"))
+
+
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct links that remain between different merged nodes."""
     return (
@@ -49,3 +59,15 @@ def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
         .selectExpr("least(root, other_root) AS id", "greatest(root, other_root) AS other_id")
         .distinct()
     )
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook the higher root of every link under the lower one, until all links are within a tree."""
+    links = [np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)]
+    ids, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+    root = np.arange(len(ids))
+    while (np.diff(roots := np.sort(root[ends.reshape(2, -1)], axis=0), axis=0)).any():
+        np.minimum.at(root, roots[1], roots[0])
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"id": ids, "root": ids[root]})

@@ -1,0 +1,17 @@
+"""Looking up many rows of a sparse matrix at once, for numpy code inside tasks."""
+
+import numpy as np
+
+
+class RowIndex:
+    """Finds the entries of chosen rows in flat arrays that are sorted by row."""
+
+    def __init__(self, row_of_entry: np.ndarray, rows: int):
+        self.sizes = np.bincount(row_of_entry, minlength=rows)
+        self.ends = np.cumsum(self.sizes)
+
+    def entries(self, rows: np.ndarray) -> np.ndarray:
+        """The positions of all entries of `rows`, row after row."""
+        sizes = self.sizes[rows]
+        shifts = (self.ends[rows] - sizes.cumsum()).repeat(sizes)
+        return shifts + np.arange(len(shifts))

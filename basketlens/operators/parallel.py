@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from types import ModuleType
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import broadcast
 
@@ -15,23 +16,25 @@ T = TypeVar("T")
 MAX_SALTED_KEYS = 100_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions before a step that multiplies them.
 
     Adaptive execution sizes a stage by its input. It would give a few rows to one task although
     they are about to become many; a stated number of partitions is left alone.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join whose output is far larger than its input, though no single key is large."""
+    return spread(left, *keys).join(spread(right, *keys).hint("merge"), list(keys))
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], split_by: str, slice_rows: int = 256
 ) -> DataFrame:
-    """Inner join for keys that repeat on both sides.
+    """Inner join in which a key may have many rows on both sides.
 
     Such a key has a small input and a large output, which adaptive skew handling does not see.
     Its left rows are cut, by the hash of `split_by`, into slices of about `slice_rows`, and its
@@ -52,8 +55,7 @@ def salted_join(
     copied = right.join(hot, keys, "left").selectExpr(
         *right.columns, f"explode(sequence(0L, {slices} - 1)) AS slice"
     )
-    on = [*keys, "slice"]
-    return spread(cut, *on).join(spread(copied, *on).hint("merge"), on).drop("slice")
+    return spread_join(cut, copied, [*keys, "slice"]).drop("slice")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,6 +63,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def ship_with_tasks(*modules: ModuleType) -> None:
+    """Send these modules' code along with the tasks, so executors need no copy of the package."""
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. Waits for all, then raises the first error."""
     if len(actions) < 2:

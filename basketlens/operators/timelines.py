@@ -4,7 +4,7 @@ A crawler or a front-page product can own a third of the log. Each operator here
 on one day of one key at a time, and carries only a summary row per day across the days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -38,11 +38,12 @@ def followed_within_a_day(
 
 
 def totals_before(
-    rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], prefix: str
+    rows: DataFrame, keys: Sequence[str], amounts: Collection[str], prefix: str, wanted: str
 ) -> DataFrame:
     """One row per key and `ts`, with the sum of each amount over strictly earlier rows.
 
     `<prefix>_<amount>` covers all time before, `<prefix>_<amount>_today` the same day only.
+    Only the moments whose own amounts meet the condition `wanted` are returned.
     """
     sums = [expr(f"sum({amount}) AS {amount}") for amount in amounts]
     moments = rows.groupBy(*keys, expr(f"{slot_of('ts', DAY)} AS day"), "ts").agg(*sums)
@@ -52,16 +53,15 @@ def totals_before(
         return f"sum({amount}) OVER ({window}) - {amount}"
 
     today = moments.selectExpr(
-        *keys,
-        "day",
-        "ts",
+        "*",
         *(f"{earlier(name, [*keys, 'day'], 'ts')} AS {prefix}_{name}_today" for name in amounts),
     )
     days = moments.groupBy(*keys, "day").agg(*sums)
     past = days.selectExpr(
         *keys, "day", *(f"{earlier(name, keys, 'day')} AS {name}" for name in amounts)
     )
-    return today.join(past, [*keys, "day"]).selectExpr(
+    chosen = today.where(wanted).drop(*amounts)
+    return chosen.join(past, [*keys, "day"]).selectExpr(
         *keys,
         "ts",
         *(f"{prefix}_{name}_today" for name in amounts),

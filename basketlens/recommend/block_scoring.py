@@ -1,11 +1,14 @@
 """The arithmetic inside one task of `landing_blocks`: scoring a block's customers with numpy."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from basketlens.operators.csr import RowIndex
+
 SCORED_COLUMNS = ("user_id", "product_id", "score", "paths", "rank", "in_doubt")
 
 
@@ -18,7 +21,7 @@ class BlockScorer:
     customer without any product is reported by one row of rank 0.
     """
 
-    hubs: list[int]
+    hubs: Sequence[int]
     wide_baskets: int
     head_length: int
     k: int
@@ -32,19 +35,6 @@ class BlockScorer:
         return pa.table(dict(zip(SCORED_COLUMNS, np.concatenate(rows, axis=1))))
 
 
-class _Rows:
-    """Finds the entries of chosen rows in flat arrays that are sorted by row."""
-
-    def __init__(self, row_of_entry: np.ndarray, rows: int):
-        self.sizes = np.bincount(row_of_entry, minlength=rows)
-        self.ends = np.cumsum(self.sizes)
-
-    def entries(self, rows: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[rows]
-        shifts = np.repeat(self.ends[rows] - np.cumsum(sizes), sizes)
-        return shifts + np.arange(len(shifts))
-
-
 class _Block:
     """A block's baskets and products, with products numbered in the order of their ids.
 
@@ -62,10 +52,10 @@ class _Block:
 
         buyer, (product_id, self.bought) = _flatten(baskets["basket"])
         self.product = np.searchsorted(self.product_ids, product_id)
-        self.baskets = _Rows(buyer, len(self.user_ids))
+        self.baskets = RowIndex(buyer, len(self.user_ids))
         ordinary = np.flatnonzero(self.hub_list[self.product] < 0)
         by_product = ordinary[np.argsort(self.product[ordinary])]
-        self.buyers = _Rows(self.product[by_product], len(self.product_ids))
+        self.buyers = RowIndex(self.product[by_product], len(self.product_ids))
         self.buyer, self.buyer_bought = buyer[by_product], self.bought[by_product]
 
         product, (number, *values) = _flatten(products["listings"])

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(parent))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest file name that matches a glob pattern, without fetching the others."""
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -43,12 +49,24 @@ class Folder:
 
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder with a new name, which is removed when this application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        created = self._child(name)
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
+        name = self._create_subfolder(prefix)
+        self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new name, which is removed at the end of the block."""
+        name = self._create_subfolder(prefix)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
+
+    def _create_subfolder(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        return name
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -6,6 +6,9 @@ size of the rows, which it checks before it broadcasts them.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -16,11 +19,23 @@ from basketlens.sources.files import Folder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path that all executors can reach. It lasts as long as the application."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None)
-    return f"{_application_folder(spark.sparkContext, shared)}/{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or _root(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch space taken inside the block, so that endless jobs do not pile it up."""
+    with Folder(spark, _root(spark)).temporary("step") as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,6 +53,10 @@ def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFra
     return materialize(rows.observe(observation, *measures)), observation.get
 
 
+def _root(spark: SparkSession) -> str:
+    return _application_folder(spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None))
+
+
 @cache
 def _application_folder(context: SparkContext, shared: str | None) -> str:
     parent = shared or context.getCheckpointDir()

@@ -23,8 +23,10 @@ from basketlens.operators.parallel import concurrently
 from basketlens.sources.files import Folder, literal_path
 from basketlens.sources.relations import read_relation, write_relation
 
-# Each upsert costs readers an anti-join. After this many, the table is rewritten in one piece.
+# An upsert costs readers an anti-join, and an append a folder to list. After this many of either,
+# the table is rewritten in one piece.
 MAX_UPSERTS = 8
+MAX_APPENDS = 256
 
 _COMMITS = "_commits"
 
@@ -43,6 +45,9 @@ class Append:
 
     rows: DataFrame
 
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        return stored.unionByName(self.rows)
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -76,9 +81,8 @@ class Store:
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._state = {"version": 0, "tables": {}, "notes": {}}
-        commits = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        if commits:
-            self._state = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))
+        if latest := self._folder.last_name(f"{_COMMITS}/*.json"):
+            self._state = json.loads(self._folder.read_text(f"{_COMMITS}/{latest}"))
 
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -160,7 +164,7 @@ class Store:
             raise ValueError(f"the CSV table {table!r} can only be replaced")
         columns = StructType.fromJson(entry["schema"]).names
         *earlier, last = entry["layers"]
-        if isinstance(change, Upsert) and len(earlier) >= MAX_UPSERTS:
+        if len(earlier) >= MAX_UPSERTS or len(last["rows"]) > MAX_APPENDS:
             return self._write_whole(table, change.applied_to(self.read(table)).select(*columns))
         added = self._write_parquet(table, change.rows.select(*columns))
         if isinstance(change, Append):

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from basketlens.functions.events import INTERACTION_EVENTS, IS_TRACEABLE
 from basketlens.graph.counts import USER_PRODUCT, count_events
-from basketlens.graph.model import ShopGraph, interaction_edges
+from basketlens.graph.model import ShopGraph, customers_of, interaction_edges
 from basketlens.operators.merging import accumulate, unseen
+from basketlens.sources.scratch import materialize
 from basketlens.sources.shop import Shop
 from basketlens.sources.store import Append, Changes, Store
 from basketlens.streaming.runner import StreamJob
@@ -38,10 +39,10 @@ def clean_log(shop: Shop, store: Store) -> StreamJob:
 
 def interactions(shop: Shop, store: Store) -> StreamJob:
     """Add arriving events to the interaction edges of the shop's customers and products."""
-    graph = ShopGraph(shop)
+    customers = materialize(customers_of(ShopGraph(shop).purchase_lines))
 
     def merge(events: DataFrame) -> Changes:
-        edges = interaction_edges(events, graph.products, graph.customers, dated=True)
+        edges = interaction_edges(events, shop.products, customers, dated=True)
         functions = {**dict.fromkeys(INTERACTION_EVENTS, "sum"), "last_event_at": "max"}
         return {"interactions": accumulate(store, "interactions", edges, USER_PRODUCT, **functions)}
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from basketlens.sources.scratch import short_lived_scratch
 from basketlens.sources.store import Changes, Store
 
 Merge = Callable[[DataFrame], Changes]
@@ -35,7 +36,8 @@ class StreamJob:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch's changes along with its number. A replayed batch changes nothing."""
         if batch_id > self.store.note("batch_id", -1):
-            self.store.commit(self.merge(batch), {"batch_id": batch_id})
+            with short_lived_scratch(self.store.spark):
+                self.store.commit(self.merge(batch), {"batch_id": batch_id})
 
     def _run(self, **trigger) -> None:
         # Batch numbers mean something only with their offsets, so these live inside the store.

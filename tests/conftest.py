@@ -51,3 +51,17 @@ def empty_shop(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
