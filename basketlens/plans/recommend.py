@@ -7,6 +7,7 @@ from basketlens.graph.similarity import similar_customers
 from basketlens.plans.context import shop_graph
 from basketlens.recommend import best_sellers, evaluation, landing, personal, requests
 from basketlens.recommend.landing_blocks import BlockLimits
+from basketlens.recommend.product_pages import cart_lists, view_lists
 
 
 def landing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,18 @@ def cart_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_cart(graph, graph.shop.requests)
 
 
+def view_lists_per_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view list for every customer and every product with which they have interacted."""
+    graph = shop_graph(spark, data_dir)
+    return requests.lists_per_interaction(graph, view_lists(graph))
+
+
+def cart_lists_per_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cart list for every customer and every product with which they have interacted."""
+    graph = shop_graph(spark, data_dir)
+    return requests.lists_per_interaction(graph, cart_lists(graph))
+
+
 def landing_one_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing list of the customer who asked last, without scoring anyone else."""
     graph = shop_graph(spark, data_dir)
@@ -102,6 +115,12 @@ def cart_request_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests of each page can get a list, and why the others stay empty."""
+    graph = shop_graph(spark, data_dir)
+    return evaluation.request_outcomes(graph, graph.shop.requests)
+
+
 def cart_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how much of the catalogue the cart lists ever suggest."""
     return evaluation.cart_coverage(shop_graph(spark, data_dir))

@@ -13,6 +13,14 @@ from basketlens.recommend.landing import landing_lists
 from basketlens.recommend.product_pages import cart_lists, cart_lists_from
 from basketlens.sources.scratch import materialize
 
+_REQUEST_OUTCOME = """CASE
+    WHEN page IS NULL OR page NOT IN ('landing', 'view', 'cart') THEN 'other_page'
+    WHEN is_customer IS NULL THEN 'not_customer'
+    WHEN page = 'landing' THEN 'eligible'
+    WHEN has_touched IS NULL THEN 'no_interaction'
+    WHEN category_id IS NULL THEN 'no_category'
+    ELSE 'eligible' END"""
+
 
 def holdout_metrics(purchases: DataFrame, held_out: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Hit rate, precision, recall and reciprocal rank of landing lists and of best sellers.
@@ -86,6 +94,20 @@ def cart_backtest(
     )
 
 
+def request_outcomes(graph: Graph, requests: DataFrame) -> DataFrame:
+    """Per page, the distinct requests that are eligible for a list, and why the others are not."""
+    touched = graph.interactions.join(graph.belongs_to, "product_id", "left").selectExpr(
+        *USER_PRODUCT, "category_id", "true AS has_touched"
+    )
+    return (
+        requests.distinct()
+        .join(graph.customers.selectExpr("user_id", "true AS is_customer"), "user_id", "left")
+        .join(touched, USER_PRODUCT, "left")
+        .groupBy("page", expr(f"{_REQUEST_OUTCOME} AS outcome"))
+        .agg(expr("count(*) AS request_count"))
+    )
+
+
 def cart_coverage(graph: Graph) -> DataFrame:
     """Per category, how many products have a cart list and how many appear in one."""
     roles = (

@@ -75,6 +75,12 @@ def answer_requests(graph: Graph, requests: DataFrame) -> DataFrame:
     )
 
 
+def lists_per_interaction(graph: Graph, lists: DataFrame) -> DataFrame:
+    """View or cart lists for every customer and seed that could ask for one."""
+    answers = touched_seeds(graph.interactions).join(lists, "seed_product_id")
+    return with_product_names(answers.select("user_id", *LIST_COLUMNS), graph.products)
+
+
 def _answer_product_page(
     graph: Graph, asked: DataFrame, make_lists: Callable[[Graph, DataFrame], DataFrame]
 ) -> DataFrame:

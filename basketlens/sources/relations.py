@@ -19,4 +19,5 @@ def read_relation(spark: SparkSession, folder: str, schema: str | StructType) ->
 
     A field that does not fit its declared type is null; the rest of its row is kept.
     """
-    return spark.read.csv(literal_path(folder), schema, multiLine=True, **_DIALECT)
+    # Under the default null marker, a quoted empty text would be read as null too.
+    return spark.read.csv(literal_path(folder), schema, multiLine=True, nullValue="\0", **_DIALECT)
