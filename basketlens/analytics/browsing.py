@@ -65,7 +65,9 @@ def next_views(events: DataFrame, products: DataFrame, k: int = LIST_LENGTH) ->
         .selectExpr("user_id", "product_id", "ts", "stretch", "stretch <> own AS lent")
         .distinct()
         .selectExpr(
-            "*", f"lead(product_id) {following} AS next_product_id", f"lead(ts) {following} AS next_ts"
+            "*",
+            f"lead(product_id) {following} AS next_product_id",
+            f"lead(ts) {following} AS next_ts",
         )
         .where(f"NOT lent AND next_product_id <> product_id AND next_ts <= ts + {PAUSE}")
         .groupBy("product_id", "next_product_id")

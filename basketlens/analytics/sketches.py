@@ -61,8 +61,8 @@ def heavy_hitters(events: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("kind", "merger")
         .agg(expr("count(*) AS total"), expr(f"approx_top_k_accumulate(id, {counters}) AS sketch"))
         .groupBy("kind")
-        .agg(expr("sum(total) AS total"), expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
-        .selectExpr("kind", "total", f"inline(approx_top_k_estimate(sketch, {reported}))")
+        .agg(expr("sum(total) AS total"), expr(f"approx_top_k_combine(sketch, {counters}) AS top"))
+        .selectExpr("kind", "total", f"inline(approx_top_k_estimate(top, {reported}))")
         .where(f"count >= {0.75 * share}D * total")
         .selectExpr("kind", "item AS id", "count AS estimated_count")
     )

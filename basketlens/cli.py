@@ -8,6 +8,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.graph.model import StoredGraph
 from basketlens.jobs import (
     catalog,
     edges,
@@ -17,6 +18,7 @@ from basketlens.jobs import (
     relations,
     serving,
     similarity,
+    training,
 )
 from basketlens.plans.listing import named_queries
 from basketlens.session import build_session
@@ -43,11 +45,15 @@ def run_stream(
     spark: SparkSession, name: Literal[*STREAMS], tables: str, output: str, every: str = ""
 ) -> None:
     """Apply newly arrived files to a stream's tables: once, or --every '5 minutes'."""
-    job = STREAMS[name](Shop(spark, tables), Store(spark, output))
-    if every:
-        job.follow(every)
-    else:
-        job.catch_up()
+    STREAMS[name](Shop(spark, tables), Store(spark, output)).run(every)
+
+
+def answer_carts(
+    spark: SparkSession, tables: str, graph: str, output: str, every: str = ""
+) -> None:
+    """Answer newly arrived cart requests from a stored graph: once, or --every '1 minute'."""
+    stored = StoredGraph(Store(spark, graph))
+    carts.cart_answers(Shop(spark, tables), Store(spark, output), stored).run(every)
 
 
 def run_query(spark: SparkSession, name: Literal[*QUERIES], tables: str, output: str) -> None:
@@ -85,6 +91,8 @@ JOBS = {
     "delivery-to-landing": end_to_end.delivery_to_landing,
     "delivery-to-answers": end_to_end.delivery_to_answers,
     "stream": run_stream,
+    "answer-carts": answer_carts,
+    "train": training.train_model,
     "query": run_query,
     "show": show_table,
     "unused": list_unused,

@@ -1,7 +1,10 @@
-"""Tests of an id column against a short list of ids."""
+"""Row numbers, and tests of an id column against a short list of ids."""
 
 from collections.abc import Sequence
 
+# Spark documents these ids as the partition's number, followed by 33 bits of row number.
+ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 
 def is_one_of(column: str, ids: Sequence[int]) -> str:
     """Whether the id is in the list, which may be empty."""

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from basketlens.operators.csr import RowIndex
+from basketlens.operators.sparse import Distinct, RowIndex
 
 CREDIT_COLUMNS = "user_id BIGINT, product_id BIGINT, credit DOUBLE"
 
@@ -27,8 +27,8 @@ def trace_credit(edges: pa.Table, tasks: int, go_on: float, threshold: float) ->
         products.settle()
         cells, credit = users.settle()
         reached, target = np.divmod(cells, _TARGETS_AT_ONCE)
-        columns = [user_ids[reached], product_ids[targets[target]], credit]
-        tables.append(pa.table(columns, ["user_id", "product_id", "credit"]).filter(wanted[reached]))
+        pairs = {"user_id": user_ids[reached], "product_id": product_ids[targets[target]]}
+        tables.append(pa.table({**pairs, "credit": credit}).filter(wanted[reached]))
     return pa.concat_tables(tables).combine_chunks()
 
 
@@ -41,14 +41,14 @@ class _Side:
         self.edges = RowIndex(node, nodes)
         self.first_cell, self.chance = other[by_node] * _TARGETS_AT_ONCE, chance[by_node]
         self.held, self.passed = np.zeros((2, nodes * _TARGETS_AT_ONCE))
-        self.place = np.empty(nodes * _TARGETS_AT_ONCE, np.intp)
+        self.distinct = Distinct(nodes * _TARGETS_AT_ONCE)
         self.used = [np.empty(0, np.intp)]
 
     def receive(self, cells: np.ndarray, amounts: np.ndarray | float) -> np.ndarray:
         """Add credit, and return the cells that now hold enough to pass it on."""
         self.used.append(cells[self.held[cells] == 0])
         np.add.at(self.held, cells, amounts)
-        return self._distinct(cells[self.held[cells] > self.threshold])
+        return self.distinct.among(cells[self.held[cells] > self.threshold])
 
     def send(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Empty cells, and return the cells of the other side with the amounts due to them."""
@@ -62,13 +62,8 @@ class _Side:
 
     def settle(self) -> tuple[np.ndarray, np.ndarray]:
         """Return the used cells with all that they received, and clear them for new targets."""
-        cells = self._distinct(np.concatenate(self.used))
+        cells = self.distinct.among(np.concatenate(self.used))
         received = self.held[cells] + self.passed[cells]
         self.held[cells] = self.passed[cells] = 0
         del self.used[1:]
         return cells, received
-
-    def _distinct(self, cells: np.ndarray) -> np.ndarray:
-        places = np.arange(len(cells))
-        self.place[cells] = places
-        return cells[self.place[cells] == places]

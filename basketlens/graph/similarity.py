@@ -5,7 +5,6 @@ times, so it should be a stored table.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from basketlens.operators.overlap import COSINE, JACCARD, Overlaps, best_partners
 from basketlens.sources.scratch import materialize
@@ -25,7 +24,9 @@ def audience_overlaps(edges: DataFrame) -> Overlaps:
     return Overlaps(edges.selectExpr("product_id AS id", "user_id AS item"))
 
 
-def similar_customers(purchases: DataFrame, cutoff: float = CUTOFF, peers: int = PEERS) -> DataFrame:
+def similar_customers(
+    purchases: DataFrame, cutoff: float = CUTOFF, peers: int = PEERS
+) -> DataFrame:
     """The similarity edges: from each customer to the `peers` with the most similar baskets."""
     return _as_edges(basket_overlaps(purchases).top_partners(JACCARD, cutoff, peers))
 
@@ -88,12 +89,12 @@ def refreshed_similar_customers(
 def edge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The similarity edges that were added, removed or rescored. A new rank alone is no change."""
     pair = ["user_id", "other_id"]
-    change = "CASE WHEN old_score IS NULL THEN 'added' WHEN new_score IS NULL THEN 'removed'"
+    change = "if(old_score IS NULL, 'added', if(new_score IS NULL, 'removed', 'rescored'))"
     return (
         old.selectExpr(*pair, "score AS old_score")
         .join(new.selectExpr(*pair, "score AS new_score"), pair, "full")
         .where("old_score IS DISTINCT FROM new_score")
-        .selectExpr(*pair, f"{change} ELSE 'rescored' END AS change", "old_score", "new_score")
+        .selectExpr(*pair, f"{change} AS change", "old_score", "new_score")
     )
 
 

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from basketlens.operators.parallel import concurrently, union_all
+from basketlens.operators.parallel import union_all
+from basketlens.session import concurrently
 from basketlens.sources import feeds
 from basketlens.sources.delivery import Delivery
 from basketlens.sources.scratch import materialize
@@ -37,7 +38,6 @@ def validate_lines(store: Store, lines: Mapping[feeds.Feed, DataFrame]) -> None:
         expr(f"count_if({_GOOD}) AS good_lines"),
         expr(f"count_if({_BAD}) AS bad_lines"),
     )
-    typed = {
-        feed.name: Replace(rows.where(_GOOD).drop("line", "reason")) for feed, rows in parsed.items()
-    }
-    store.commit({**typed, "quarantine": Replace(verdicts.where(_BAD)), "line_counts": Replace(counts)})
+    tables = {feed.name: rows.where(_GOOD).drop("line", "reason") for feed, rows in parsed.items()}
+    tables |= {"quarantine": verdicts.where(_BAD), "line_counts": counts}
+    store.commit({name: Replace(rows) for name, rows in tables.items()})

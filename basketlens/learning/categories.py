@@ -44,7 +44,8 @@ def predict_categories(products: DataFrame, aisles: DataFrame, store: Store) ->
         *_COLUMNS, "CAST(guess AS BIGINT) AS predicted_category_id"
     )
     quality = guesses.where("held_out AND known_category_id IS NOT NULL").selectExpr(
-        "count(*) AS products", "avg(if(predicted_category_id = known_category_id, 1, 0)) AS accuracy"
+        "count(*) AS products",
+        "avg(if(predicted_category_id = known_category_id, 1, 0)) AS accuracy",
     )
     save_model(store, model, quality)
     return guesses

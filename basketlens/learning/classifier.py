@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from basketlens.operators.parallel import concurrently
+from basketlens.session import concurrently
 from basketlens.sources.scratch import materialize
 from basketlens.sources.store import Store
 
@@ -61,7 +61,7 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
 
 
 def save_model(store: Store, model: Model, quality: DataFrame, **details) -> None:
-    """Save a model. The store's notes then hold its folder, its one row of quality and `details`."""
+    """Save a model, and note in the store its folder, its one row of quality and `details`."""
     folder = store.new_folder_name("model")
     _, measured = concurrently(
         store.spark, [lambda: model.save(f"{store.root}/{folder}"), quality.first]

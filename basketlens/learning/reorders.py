@@ -22,23 +22,27 @@ FEATURES = {
 }
 
 
+def order_histories(orders: DataFrame) -> DataFrame:
+    """Per user, their history orders, the time of the last, and whether the next one is known."""
+    return orders.groupBy("user_id").agg(
+        expr(f"count_if(eval_set = '{HISTORY}') AS orders"),
+        expr(f"max(if(eval_set = '{HISTORY}', ordered_at, NULL)) AS user_last_at"),
+        expr(f"bool_or(eval_set = '{HELD_OUT}') AS labelled"),
+    )
+
+
 def predict_reorders(graph: ShopGraph, store: Store) -> DataFrame:
     """A probability for every purchase edge, and its label where the next order is known.
 
     Features come from the purchase history alone; held-out orders give only the labels.
     """
     edges = materialize(count_purchases(graph.purchase_lines, dated=True))
-    users = graph.shop.orders.groupBy("user_id").agg(
-        expr(f"count_if(eval_set = '{HISTORY}') AS orders"),
-        expr(f"max(if(eval_set = '{HISTORY}', ordered_at, NULL)) AS user_last_at"),
-        expr(f"bool_or(eval_set = '{HELD_OUT}') AS labelled"),
-    )
     products = edges.groupBy("product_id").agg(
         expr("count(*) AS buyers"), expr("count_if(total_order > 1) AS repeat_buyers")
     )
     examples = (
         edges.join(products, "product_id")
-        .join(users, "user_id")
+        .join(order_histories(graph.shop.orders), "user_id")
         .join(graph.held_out.selectExpr("*", "1 AS again"), USER_PRODUCT, "left")
         .selectExpr("*", held_out_by("user_id"), "if(labelled, coalesce(again, 0), NULL) AS label")
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from basketlens.functions.events import INTERACTION_EVENTS
-from basketlens.graph.counts import HELD_OUT, HISTORY, USER_PRODUCT
+from basketlens.graph.counts import HELD_OUT, USER_PRODUCT
 from basketlens.graph.model import ShopGraph, interaction_edges
 from basketlens.learning.classifier import fit_logistic, held_out_by, save_model
+from basketlens.learning.reorders import order_histories
 from basketlens.operators.ranking import ranked
 from basketlens.recommend.landing import landing_lists
 from basketlens.sources.scratch import materialize
@@ -26,17 +27,14 @@ FEATURES = {
 
 def rerank_landing_lists(graph: ShopGraph, store: Store) -> DataFrame:
     """Order each landing list by the chance that a product is on the customer's next order."""
-    users = graph.shop.orders.groupBy("user_id").agg(
-        expr(f"count_if(eval_set = '{HISTORY}') AS orders")
-    )
     examples = (
         landing_lists(graph.purchases)
         .withColumnRenamed("rank", "base_rank")
-        .join(users, "user_id")
+        .join(order_histories(graph.shop.orders), "user_id")
         .join(graph.purchases, USER_PRODUCT, "left")
         .join(_earlier_interactions(graph), USER_PRODUCT, "left")
         .join(graph.held_out.selectExpr("*", "1 AS hit"), USER_PRODUCT, "left")
-        .selectExpr("*", held_out_by("user_id"), "coalesce(hit, 0) AS label")
+        .selectExpr("*", held_out_by("user_id"), "if(labelled, coalesce(hit, 0), NULL) AS label")
     )
     model, scored = fit_logistic(examples, FEATURES)
     columns = [*USER_PRODUCT, "score", "base_rank", "held_out", "rank"]

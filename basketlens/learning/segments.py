@@ -33,7 +33,9 @@ def segment_customers(
             expr("map_from_entries(collect_list(struct(category_id, amount))) AS amounts"),
             expr("sum(amount) AS total"),
         )
-        .selectExpr("user_id", f"transform({axes}, axis -> nvl(amounts[axis], 0) / total) AS profile")
+        .selectExpr(
+            "user_id", f"transform({axes}, axis -> coalesce(amounts[axis], 0) / total) AS profile"
+        )
     )
     if found["categories"]:
         points = profiles.withColumn("features", array_to_vector(profiles.profile))

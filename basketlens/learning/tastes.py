@@ -8,9 +8,10 @@ from pyspark.sql.functions import expr
 from basketlens.graph.counts import USER_PRODUCT
 from basketlens.graph.model import customers_of
 from basketlens.graph.similarity import audience_overlaps
-from basketlens.operators.parallel import concurrently, spread
+from basketlens.operators.parallel import spread
 from basketlens.operators.ranking import LIST_LENGTH, top_per_group
 from basketlens.recommend.best_sellers import fill_up, sales_positions
+from basketlens.session import concurrently
 from basketlens.sources.scratch import materialize
 from basketlens.sources.store import Store
 
@@ -114,6 +115,8 @@ def _hit_rates(
         .agg(expr("sign(count(rank)) AS by_model"), expr("sign(count(sales_rank)) AS by_sales"))
     )
     rates = users.selectExpr(
-        "count(*) AS users", "avg(by_model) AS model_hit_rate", "avg(by_sales) AS best_seller_hit_rate"
+        "count(*) AS users",
+        "avg(by_model) AS model_hit_rate",
+        "avg(by_sales) AS best_seller_hit_rate",
     )
     return rates.first().asDict()

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from basketlens.operators.parallel import ship_with_tasks
+from basketlens.session import ship_with_tasks
 from basketlens.sources.scratch import materialize, materialize_and_measure
 
 ship_with_tasks(sys.modules[__name__])

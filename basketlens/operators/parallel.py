@@ -1,17 +1,11 @@
-"""Ways to keep the whole cluster busy: even partitions, salted joins and concurrent actions."""
+"""Keeping the whole cluster busy in steps that turn few rows into many."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from types import ModuleType
-from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
 
-T = TypeVar("T")
-
 # Bounds the broadcast table of hot keys. Any further keys are joined unsalted.
 MAX_SALTED_KEYS = 100_000
 
@@ -61,18 +55,3 @@ def salted_join(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
-
-
-def ship_with_tasks(*modules: ModuleType) -> None:
-    """Send these modules' code along with the tasks, so executors need no copy of the package."""
-    for module in modules:
-        cloudpickle.register_pickle_by_value(module)
-
-
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side. Waits for all, then raises the first error."""
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]

@@ -1,19 +1,18 @@
-"""Ranks and top lists. Every `order` is SQL text and should end in an id, so that ties are fixed."""
+"""Ranks and top lists. An `order` is SQL text. It should end in an id, to settle ties."""
 
 from pyspark.sql import DataFrame
 
+from basketlens.functions.ids import ROW_IN_PARTITION
 from basketlens.sources.scratch import materialize
 
 # How many products a page shows.
 LIST_LENGTH = 10
 
-# Spark documents these ids as the partition's number, followed by 33 bits of row number.
-ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
-
 
 def ranked(rows: DataFrame, group: str, order: str) -> DataFrame:
     """Add `rank`, from 1 within each group."""
-    return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS rank")
+    window = f"PARTITION BY {group} ORDER BY {order}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS rank")
 
 
 def top_per_group(rows: DataFrame, group: str, order: str, k: int) -> DataFrame:

@@ -1,0 +1,39 @@
+"""Index arithmetic on sparse matrices, for numpy code inside tasks."""
+
+import numpy as np
+
+
+class RowIndex:
+    """Finds the entries of chosen rows in flat arrays that are sorted by row."""
+
+    def __init__(self, row_of_entry: np.ndarray, rows: int):
+        self.sizes = np.bincount(row_of_entry, minlength=rows)
+        self.ends = np.cumsum(self.sizes)
+
+    def span(self, row: int) -> slice:
+        return slice(self.ends[row] - self.sizes[row], self.ends[row])
+
+    def entries(self, rows: np.ndarray) -> np.ndarray:
+        """The positions of all entries of `rows`, row after row."""
+        sizes = self.sizes[rows]
+        shifts = (self.ends[rows] - sizes.cumsum()).repeat(sizes)
+        return shifts + np.arange(len(shifts))
+
+
+class Distinct:
+    """Removes repeats from arrays of numbers below `limit`, without sorting them."""
+
+    def __init__(self, limit: int):
+        self._place = np.empty(limit, np.intp)
+
+    def among(self, values: np.ndarray) -> np.ndarray:
+        # Of all the positions written for a value, exactly one is read back.
+        positions = np.arange(len(values))
+        self._place[values] = positions
+        distinct = values[(self._place[values] == positions).nonzero()[0]]
+        self._place[distinct] = positions[: len(distinct)]
+        return distinct
+
+    def places(self, values: np.ndarray) -> np.ndarray:
+        """Where values stand in the latest result of `among`."""
+        return self._place[values]

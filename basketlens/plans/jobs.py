@@ -19,8 +19,9 @@ from basketlens.graph.model import ShopGraph, with_category_names
 from basketlens.jobs import catalog, edges, end_to_end, relations, serving, similarity
 from basketlens.jobs.purchase_merge import merge_purchases
 from basketlens.jobs.quarantine import validate_lines
-from basketlens.operators.parallel import concurrently, spread
+from basketlens.operators.parallel import spread
 from basketlens.plans.context import scratch_store, shop_graph
+from basketlens.session import concurrently
 from basketlens.sources import feeds
 from basketlens.sources.delivery import Delivery
 from basketlens.sources.relations import write_relation

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketlens.operators.csr import RowIndex
+from basketlens.operators.sparse import Distinct, RowIndex
 
 SCORED_COLUMNS = ("user_id", "product_id", "score", "paths", "rank", "in_doubt")
 
@@ -35,102 +35,112 @@ class BlockScorer:
         return pa.table(dict(zip(SCORED_COLUMNS, np.concatenate(rows, axis=1))))
 
 
-class _Block:
-    """A block's baskets and products, with products numbered in the order of their ids.
+class _LongLists:
+    """The values that the block's products have in the long lists, one row per list."""
+
+    def __init__(self, scorer: BlockScorer, products: pa.Table):
+        self.scorer = scorer
+        self.wide = slice(len(scorer.hubs), None)
+        hubs = pa.array(scorer.hubs, pa.int64())
+        self.hub_number = pc.index_in(products["product_id"], hubs).fill_null(-1).to_numpy()
+
+        product, (number, score, paths) = _flatten(products["listings"])
+        shape = len(hubs) + scorer.wide_baskets, products.num_rows
+        self.scores, self.paths = np.zeros(shape), np.zeros(shape)
+        self.scores[number, product], self.paths[number, product] = score, paths
+        # A wide basket's counts make up its factor. As a list it only says what is in it.
+        self.wide_counts = self.scores[self.wide].copy()
+        self.scores[self.wide] = self.paths[self.wide]
+        self.heads = [_best(values, scorer.head_length) for values in self.scores]
+
+    def factors(self, owned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each list counts towards a customer's scores, and towards their paths."""
+        by_score, by_paths = np.zeros((2, len(self.heads)))
+        numbers = self.hub_number[owned]
+        hubs, ordinary = numbers[numbers >= 0], owned[numbers < 0]
+        by_score[hubs] = by_paths[hubs] = 1
+        if self.scorer.wide_baskets:
+            by_score[self.wide] = self.wide_counts[:, ordinary].sum(axis=1)
+            by_paths[self.wide] = self.paths[self.wide, ordinary].sum(axis=1)
+        return by_score, by_paths
+
+    def places_in_doubt(self, top: np.ndarray, scores: np.ndarray, factors: np.ndarray) -> int:
+        """A product that was not scored is, in every list, behind the last one of the head.
+
+        It can tie with their sum only by tying with each, and then its id is above all of theirs.
+        """
+        bound, first_tie = 0, 0
+        for number in factors.nonzero()[0]:
+            if len(self.heads[number]) == self.scorer.head_length:
+                last = self.heads[number][-1]
+                bound += factors[number] * self.scores[number, last]
+                first_tie = max(first_tie, last + 1)
+        if not bound:
+            return 0
+        proven = (scores > bound) | ((scores == bound) & (top < first_tie))
+        return self.scorer.k - np.count_nonzero(proven)
 
-    Arrays with a first axis of two hold the score and the number of paths.
-    """
+
+class _Block:
+    """A block's baskets, with products numbered in the order of their ids."""
 
     def __init__(self, scorer: BlockScorer, baskets: pa.Table, products: pa.Table):
         self.scorer = scorer
+        self.lists = _LongLists(scorer, products)
         self.user_ids = baskets["user_id"].to_numpy()
         self.product_ids = products["product_id"].to_numpy()
-        self.sales = np.stack([products["product_total_order"], products["buyers"]])
-        self.hub_list = np.full(len(self.product_ids), -1)
-        for number, hub in enumerate(scorer.hubs):
-            self.hub_list[self.product_ids == hub] = number
+        self.sales = products["product_total_order"].to_numpy()
+        self.buyer_counts = products["buyers"].to_numpy()
 
         buyer, (product_id, self.bought) = _flatten(baskets["basket"])
         self.product = np.searchsorted(self.product_ids, product_id)
-        self.baskets = RowIndex(buyer, len(self.user_ids))
-        ordinary = np.flatnonzero(self.hub_list[self.product] < 0)
+        self.baskets = RowIndex(buyer, baskets.num_rows)
+        ordinary = np.flatnonzero(self.lists.hub_number[self.product] < 0)
         by_product = ordinary[np.argsort(self.product[ordinary])]
-        self.buyers = RowIndex(self.product[by_product], len(self.product_ids))
+        self.buyers = RowIndex(self.product[by_product], products.num_rows)
         self.buyer, self.buyer_bought = buyer[by_product], self.bought[by_product]
 
-        product, (number, *values) = _flatten(products["listings"])
-        self.lists = np.zeros((2, len(scorer.hubs) + scorer.wide_baskets, len(self.product_ids)))
-        self.lists[:, number, product] = values
-        # A wide basket's counts make up its factor. As a list it only says what is in it.
-        self.wide_factors = self.lists[:, len(scorer.hubs) :] * (self.hub_list < 0)
-        self.lists[0, len(scorer.hubs) :] = self.lists[1, len(scorer.hubs) :]
-        self.heads = [_best(values, scorer.head_length) for values in self.lists[0]]
-        self.slot = np.empty(len(self.product_ids), np.intp)
+        self.peers, self.candidates = Distinct(baskets.num_rows), Distinct(products.num_rows)
 
     def rank_for(self, customer: int) -> np.ndarray:
         """The customer's rows of the result, as one array per column."""
-        own = self.baskets.entries(np.array([customer]))
+        own = self.baskets.span(customer)
         owned, bought = self.product[own], self.bought[own]
-        factors = self._list_factors(owned)
-        lists = np.flatnonzero(factors[0])
-        reached, weights = self._through_peers(owned)
-
-        # Every product gets one of the places at which it occurs, and its sums gather there.
-        products = np.concatenate([reached, owned, *(self.heads[number] for number in lists)])
-        places = np.arange(len(products))
-        self.slot[products] = places
-        slots = self.slot[products]
-        sums = np.stack(
-            [np.bincount(slots[: len(reached)], weight, len(products)) for weight in weights],
-            dtype=float,
-        )
-        # Paths through the customer themself, or back to the product they came by, do not count.
-        sums[0, self.slot[owned]] -= bought.sum() + self.sales[0, owned] - bought
-        sums[1, self.slot[owned]] -= len(owned) + self.sales[1, owned] - 1
-        if self.scorer.exclude_owned:
-            sums[0, self.slot[owned]] = -np.inf
-        scores, paths = sums
+        by_score, by_paths = self.lists.factors(owned)
+        lists = by_score.nonzero()[0]
+
+        shared = self.buyers.entries(owned)
+        peers = self.peers.among(self.buyer[shared])
+        peer, sizes = self.peers.places(self.buyer[shared]), self.baskets.sizes[peers]
+        reached = self.product[self.baskets.entries(peers)]
+        heads = (self.lists.heads[number] for number in lists)
+        products = self.candidates.among(np.concatenate([reached, owned, *heads]))
+        place, own_place = self.candidates.places(reached), self.candidates.places(owned)
+
+        def handed_on(per_peer: np.ndarray) -> np.ndarray:
+            return np.bincount(place, per_peer.repeat(sizes), len(products)).astype(float)
+
+        scores = handed_on(np.bincount(peer, self.buyer_bought[shared]))
+        paths = handed_on(np.bincount(peer).astype(float))
         for number in lists:
-            scores += factors[0, number] * self.lists[0, number][products]
-        scores[slots != places] = 0
+            scores += by_score[number] * self.lists.scores[number][products]
+        # Paths through the customer's own basket, or back to the product they came by, are void.
+        scores[own_place] -= bought.sum() + self.sales[owned] - bought
+        paths[own_place] -= len(owned) + self.buyer_counts[owned] - 1
+        if self.scorer.exclude_owned:
+            scores[own_place] = 0
 
-        best = _best(scores, self.scorer.k, products)
+        best = _best(scores, self.scorer.k, ties=products)
         top = products[best]
-        paths = paths[best] + factors[1] @ self.lists[1][:, top]
-        in_doubt = self._places_in_doubt(top, scores[best], factors[0])
         rows = np.zeros((len(SCORED_COLUMNS), max(len(top), 1)), np.int64)
-        rows[0], rows[-1] = self.user_ids[customer], in_doubt
+        rows[0] = self.user_ids[customer]
         rows[1, : len(top)] = self.product_ids[top]
-        rows[2:5, : len(top)] = scores[best], paths, np.arange(1, len(top) + 1)
+        rows[2, : len(top)] = scores[best]
+        rows[3, : len(top)] = paths[best] + by_paths @ self.lists.paths[:, top]
+        rows[4, : len(top)] = np.arange(1, len(top) + 1)
+        rows[5] = self.lists.places_in_doubt(top, scores[best], by_score)
         return rows
 
-    def _list_factors(self, owned: np.ndarray) -> np.ndarray:
-        """How often each long list counts for a customer."""
-        factors = np.zeros(self.lists.shape[:2])
-        hub_lists = self.hub_list[owned]
-        factors[:, hub_lists[hub_lists >= 0]] = 1
-        factors[:, len(self.scorer.hubs) :] = self.wide_factors[:, :, owned].sum(axis=2)
-        return factors
-
-    def _through_peers(self, owned: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The basket entries of all who share an ordinary product, each with its peer's weight."""
-        shared = self.buyers.entries(owned)
-        peers, peer, paths = np.unique(self.buyer[shared], return_inverse=True, return_counts=True)
-        weights = np.bincount(peer, self.buyer_bought[shared]), paths.astype(float)
-        sizes = self.baskets.sizes[peers]
-        return self.product[self.baskets.entries(peers)], [np.repeat(w, sizes) for w in weights]
-
-    def _places_in_doubt(self, top: np.ndarray, scores: np.ndarray, factors: np.ndarray) -> int:
-        """A product that was not scored is, in every long list, behind the last of the head."""
-        bound, first_tie = 0, 0
-        for number in np.flatnonzero(factors):
-            if len(self.heads[number]) == self.scorer.head_length:
-                last = self.heads[number][-1]
-                bound += factors[number] * self.lists[0, number, last]
-                first_tie = max(first_tie, last + 1)
-        proven = (scores > bound) | ((scores == bound) & (top < first_tie))
-        return self.scorer.k - int(proven.sum()) if bound else 0
-
 
 def _flatten(column: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
     """A column of struct arrays as the row of each entry, and one flat array per field."""
@@ -141,5 +151,5 @@ def _flatten(column: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
 def _best(values: np.ndarray, k: int, ties: np.ndarray | None = None) -> np.ndarray:
     """The places of the `k` greatest positive whole numbers in order; equal ones by `ties`."""
     kth = np.partition(values, -k)[-k] if len(values) > k else 0
-    places = np.flatnonzero(values >= max(kth, 1))
+    places = (values >= max(kth, 1)).nonzero()[0]
     return places[np.lexsort((places if ties is None else ties[places], -values[places]))[:k]]

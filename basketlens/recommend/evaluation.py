@@ -43,7 +43,9 @@ def holdout_metrics(purchases: DataFrame, held_out: DataFrame, k: int = LIST_LEN
             "user_id", "stack(2, 'landing', rank, 'best_sellers', sales_rank) AS (method, rank)"
         )
         .groupBy("method", "user_id")
-        .agg(expr("count(rank) AS hits"), expr("min(rank) AS first_hit"), expr("count(*) AS wanted"))
+        .agg(
+            expr("count(rank) AS hits"), expr("min(rank) AS first_hit"), expr("count(*) AS wanted")
+        )
     )
     return per_user.groupBy("method").agg(
         expr("count(*) AS users"),

@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from basketlens.operators.parallel import concurrently
+from basketlens.session import concurrently
 from basketlens.sources.files import Folder, literal_path
 from basketlens.sources.relations import read_relation, write_relation
 
@@ -137,9 +137,8 @@ class Store:
         """Folders of earlier versions and failed writes. Ask only while no job is writing."""
         unused = []
         for table, entry in self._state["tables"].items():
-            used = {
-                name for layer in entry["layers"] for name in (*layer["rows"], layer.get("replaces"))
-            }
+            used = {name for layer in entry["layers"] for name in layer["rows"]}
+            used |= {layer["replaces"] for layer in entry["layers"][1:]}
             present = (f"{table}/{name}" for name in self._folder.names(table))
             unused += [f"{self.root}/{name}" for name in present if name not in used]
         return unused

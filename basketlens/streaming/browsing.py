@@ -71,7 +71,9 @@ def trending_products(shop: Shop, store: Store, k: int = LIST_LENGTH) -> StreamJ
 
     def ranking() -> DataFrame:
         weeks = store.read("weekly_visitors")
-        before = weeks.selectExpr("week_start + 7 AS week_start", "product_id", "visitors AS before")
+        before = weeks.selectExpr(
+            "week_start + 7 AS week_start", "product_id", "visitors AS before"
+        )
         best = top_per_group(
             weeks.join(belongs_to, "product_id"),
             "week_start, category_id",

@@ -53,7 +53,7 @@ def cart_answers(shop: Shop, store: Store, graph: Graph | None = None) -> Stream
             unseen(store, "answers", requests_of(requests, "cart"), ["request_id"])
             .join(admitted, ["user_id", "seed_product_id"], "left")
             .join(lists, "seed_product_id", "left")
-            .selectExpr(*ASKED_COLUMNS, "coalesce(if(admitted, list, NULL), array()) AS product_ids")
+            .selectExpr(*ASKED_COLUMNS, "if(admitted, nvl(list, array()), array()) AS product_ids")
         )
         return {"answers": Append(answers)}
 

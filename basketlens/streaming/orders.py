@@ -18,7 +18,10 @@ def purchase_counts(shop: Shop, store: Store) -> StreamJob:
     """
     order_stream, line_stream = shop.stream("shop_orders"), shop.stream("order_products")
     both = union_all(
-        [order_stream.selectExpr("*", "true AS is_order"), line_stream.selectExpr("*", "false AS is_order")]
+        [
+            order_stream.selectExpr("*", "true AS is_order"),
+            line_stream.selectExpr("*", "false AS is_order"),
+        ]
     )
 
     def merge(batch: DataFrame) -> Changes:
@@ -30,10 +33,11 @@ def purchase_counts(shop: Shop, store: Store) -> StreamJob:
         lines = new_lines.union(store.read_or_empty("waiting_lines", like=new_lines))
         added = count_purchases(combine(orders, lines), dated=True)
         functions = {"total_order": "sum", "reorder_count": "sum", "last_ordered_at": "max"}
+        totals = accumulate(store, "purchase_counts", added, USER_PRODUCT, **functions)
         return {
             "orders": Append(new_orders),
             "waiting_lines": Replace(lines.join(orders, "order_id", "anti")),
-            "purchase_counts": accumulate(store, "purchase_counts", added, USER_PRODUCT, **functions),
+            "purchase_counts": totals,
         }
 
     return StreamJob(store, both, merge, lambda: store.read("purchase_counts"))

@@ -24,26 +24,24 @@ class StreamJob:
     merge: Merge
     result: Callable[[], DataFrame]
 
+    def run(self, every: str = "") -> None:
+        """Apply the files that are new since the last run: once, or `every` interval for good."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        # Batch numbers mean something only with their offsets, so these live inside the store.
+        writer = self.rows.writeStream.option("checkpointLocation", f"{self.store.root}/_stream")
+        query = writer.foreachBatch(self._apply).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     def catch_up(self) -> DataFrame:
-        """Apply all files that have arrived since the last run, and return the result."""
-        self._run(availableNow=True)
+        """Run once and return the result."""
+        self.run()
         return self.result()
 
-    def follow(self, every: str) -> None:
-        """Keep applying new files at an interval such as '5 minutes', until stopped."""
-        self._run(processingTime=every)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch's changes along with its number. A replayed batch changes nothing."""
         if batch_id > self.store.note("batch_id", -1):
             with short_lived_scratch(self.store.spark):
                 self.store.commit(self.merge(batch), {"batch_id": batch_id})
-
-    def _run(self, **trigger) -> None:
-        # Batch numbers mean something only with their offsets, so these live inside the store.
-        writer = self.rows.writeStream.option("checkpointLocation", f"{self.store.root}/_stream")
-        query = writer.foreachBatch(self.apply).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()

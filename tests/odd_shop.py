@@ -37,7 +37,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         (number, dice.maybe(dice.time()), dice.choice(pages), dice.user(), dice.product())
         for number in range(240)
     ]
-    renamed = [(product, dice.choice(_NAMES), dice.choice([1, 2, None])) for product in range(25, 45)]
+    renamed = [(new, dice.choice(_NAMES), dice.choice([1, 2, None])) for new in range(25, 45)]
     new_orders = range(1000, 1100)
     return {
         "aisles": aisles,
@@ -76,7 +76,8 @@ class _Dice(random.Random):
         return self.maybe(self.choice(orders)), self.product(), 1, self.maybe(self.randrange(2))
 
     def event(self):
-        return self.maybe(self.time()), self.user(), self.maybe(self.choice(_EVENTS)), self.product()
+        time, user = self.maybe(self.time()), self.user()
+        return time, user, self.maybe(self.choice(_EVENTS)), self.product()
 
     def with_repeats(self, rows):
         rows = rows + self.sample(rows, len(rows) // 8)

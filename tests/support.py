@@ -23,7 +23,8 @@ _ARROW_TYPES = {
 
 
 def arrow_table(rows, schema: str) -> pa.Table:
-    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
+    columns = [column.split() for column in schema.split(",")]
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
 

@@ -37,11 +37,13 @@ def test_learned_lists_hold_ten_new_products_or_all_there_are(spark, odd_shop):
 
 def test_learned_lists_beat_best_sellers(spark, market, store):
     graph = shop_graph(spark, market)
-    listed = {row[:2] for row in rows_of(learn_recommendations(graph.purchases, graph.held_out, store))}
+    lists = learn_recommendations(graph.purchases, graph.held_out, store)
+    listed = {row[:2] for row in rows_of(lists)}
     wanted = ask(
         market,
         """SELECT user_id, product_id, place <= 10 FROM next_bought JOIN (
-            SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY buyers DESC, product_id) place
+            SELECT *,
+                row_number() OVER (PARTITION BY user_id ORDER BY buyers DESC, product_id) AS place
             FROM basket_sizes JOIN sales ON true ANTI JOIN bought USING (user_id, product_id)
         ) USING (user_id, product_id)""",
     )
@@ -75,9 +77,8 @@ def test_segments_are_settled_and_tighter_than_one(spark, store, request, shop):
     graph = shop_graph(spark, tables)
     found = segment_customers(graph.purchases, graph.belongs_to, store).toPandas()
     found = found.sort_values("user_id").set_index("user_id")
-    lines = pd.DataFrame(
-        ask(tables, "SELECT user_id, category_id FROM purchase_lines JOIN shelved USING (product_id)")
-    )
+    shelves = "SELECT user_id, category_id FROM purchase_lines JOIN shelved USING (product_id)"
+    lines = pd.DataFrame(ask(tables, shelves))
     profiles = pd.crosstab(lines[0], lines[1], normalize="index")
     assert list(found.index) == list(profiles.index)
     centres = profiles.groupby(found.segment).mean()
@@ -99,7 +100,8 @@ def test_reorder_rows_and_labels(spark, odd_shop):
         """SELECT user_id, product_id, user_id % 5 = 0,
             CASE WHEN user_id IN (SELECT user_id FROM shop_orders WHERE eval_set = 'train')
             THEN (again IS NOT NULL)::INT END
-        FROM bought LEFT JOIN (SELECT *, 1 AS again FROM next_bought) USING (user_id, product_id)""",
+        FROM bought
+        LEFT JOIN (SELECT *, 1 AS again FROM next_bought) USING (user_id, product_id)""",
     )
     assert_rows(found.where("probability BETWEEN 0 AND 1").drop("probability"), expected)
 
@@ -117,7 +119,8 @@ def test_reorder_model_is_accurate_calibrated_and_saved(spark, market, store):
 def test_held_out_orders_do_not_reach_the_reorder_model(spark, odd_shop, tmp_path):
     tables = odd_tables(seed=1)
     hidden = {
-        order for order, user, eval_set, _ in tables["shop_orders"]
+        order
+        for order, user, eval_set, _ in tables["shop_orders"]
         if eval_set == "train" and user is not None and user % 5 == 0
     }
     tables["order_products"] = [line for line in tables["order_products"] if line[0] not in hidden]
@@ -131,7 +134,8 @@ def test_conversion_rows_and_labels(spark, odd_shop):
     found = learning.cart_conversion_prediction(spark, odd_shop)
     expected = ask(
         odd_shop,
-        """SELECT DISTINCT user_id, product_id, ts, ts > max(ts) OVER () - INTERVAL 28 DAYS, EXISTS (
+        """SELECT DISTINCT user_id, product_id, ts, ts > max(ts) OVER () - INTERVAL 28 DAYS,
+        EXISTS (
             FROM shop_events paid
             WHERE paid.user_id = added.user_id AND paid.product_id = added.product_id
                 AND paid.event = 'transaction'

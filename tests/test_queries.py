@@ -24,7 +24,9 @@ def test_empty_tables(spark, empty_shop, name):
     assert_rows(QUERIES[name](spark, empty_shop), expected)
 
 
-@pytest.mark.parametrize("query", [jobs.graph_build_job, jobs.serve_requests_job, jobs.csv_quarantine])
+@pytest.mark.parametrize(
+    "query", [jobs.graph_build_job, jobs.serve_requests_job, jobs.csv_quarantine]
+)
 def test_sample_tables(spark, data_root, query):
     tables = str(data_root / "sf0.001")
     assert_matches_sql(query(spark, tables), query, tables)

@@ -44,7 +44,8 @@ def test_shuffled_files_and_a_stop_change_nothing(spark, tmp_path, job, query, s
     tables = odd_tables(seed=2)
     for table in streamed:
         random.Random(table).shuffle(tables[table])
-    folder = write_shop(tmp_path / "shop", **tables | {name: tables[name][::3] for name in streamed})
+    first_thirds = {table: tables[table][::3] for table in streamed}
+    folder = write_shop(tmp_path / "shop", **(tables | first_thirds))
     shop = Shop(spark, folder, files_per_batch=1)
 
     for table in streamed:
