@@ -18,9 +18,10 @@ from basketlens.sources.store import Store
 log = logging.getLogger(__name__)
 
 # The asymmetric cosine of Aiolli (2013): near the chance that a buyer of one product also buys the
-# other, with a small penalty on popular ones. The added buyers damp products with few.
-AFFINITY = "shared / (pow(size + 5, 0.85) * pow(other_size, 0.15))"
-NEIGHBOURS = 30
+# other, with a small penalty on popular ones. One common buyer is taken for coincidence.
+AFFINITY = "(shared - 1) / (pow(size, 0.85) * pow(other_size, 0.15))"
+MIN_AFFINITY = 1e-6
+NEIGHBOURS = 20
 
 DIMENSIONS = 32
 
@@ -73,24 +74,25 @@ def product_vectors(
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
     edges = purchases.select(*USER_PRODUCT)
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    length = f"sqrt({squares}) AS length"
 
-    def directions(rows: DataFrame, node: str) -> DataFrame:
-        sums = rows.groupBy(node).agg(
-            expr("count(*) AS degree"), *(expr(f"sum({axis}) AS {axis}") for axis in axes)
-        )
-        squares = " + ".join(f"{axis} * {axis}" for axis in axes)
-        return sums.selectExpr("*", f"sqrt({squares}) AS length")
-
-    def passed_on(nodes: DataFrame, node: str) -> DataFrame:
+    def passed_on(nodes: DataFrame, source: str, target: str) -> DataFrame:
         # A staple or a trade buyer says little about any one of its many neighbours.
         damped = (f"{axis} / (length * sqrt(degree)) AS {axis}" for axis in axes)
-        return edges.join(nodes.selectExpr(node, *damped), node)
+        return (
+            edges.join(nodes.selectExpr(source, *damped), source)
+            .groupBy(target)
+            .agg(expr("count(*) AS degree"), *(expr(f"sum({axis}) AS {axis}") for axis in axes))
+            .selectExpr("*", length)
+        )
 
-    random = (f"xxhash64(user_id, {seed}) / {2.0**63}D AS {axis}" for seed, axis in enumerate(axes))
-    products = directions(edges.selectExpr("product_id", *random), "product_id")
+    random = (f"double(xxhash64(user_id, {seed})) AS {axis}" for seed, axis in enumerate(axes))
+    users = edges.groupBy("user_id").agg(expr("count(*) AS degree")).selectExpr("*", *random)
+    products = passed_on(users.selectExpr("*", length), "user_id", "product_id")
     for _ in range(smoothing):
-        users = directions(passed_on(products, "product_id"), "user_id")
-        products = directions(passed_on(users, "user_id"), "product_id")
+        users = passed_on(products, "product_id", "user_id")
+        products = passed_on(users, "user_id", "product_id")
     vector = ", ".join(f"{axis} / length" for axis in axes)
     return products.where(f"degree >= {min_buyers:d}").selectExpr(
         "product_id", "degree AS buyers", f"array({vector}) AS vector"
@@ -98,7 +100,7 @@ def product_vectors(
 
 
 def _neighbours(purchases: DataFrame) -> DataFrame:
-    best = audience_overlaps(purchases).top_partners(AFFINITY, 0, NEIGHBOURS)
+    best = audience_overlaps(purchases).top_partners(AFFINITY, MIN_AFFINITY, NEIGHBOURS)
     return best.selectExpr("id AS product_id", "other_id", "score AS affinity")
 
 

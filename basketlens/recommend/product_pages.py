@@ -65,6 +65,13 @@ def cart_lists_from(
     return lists.select(*per, *LIST_COLUMNS)
 
 
+def seeds_beside(edges: DataFrame, products: DataFrame) -> DataFrame:
+    """The seeds that share a buyer and a category with one of `products`, themselves included."""
+    shelves = edges.join(products, "product_id", "semi")
+    beside = edges.join(shelves, _SHELF, "semi")
+    return beside.selectExpr("product_id AS seed_product_id").distinct()
+
+
 def page_lists(graph: Graph) -> DataFrame:
     """The view and the cart list of every product, told apart by `page`."""
     view = view_lists(graph).selectExpr("'view' AS page", "*")

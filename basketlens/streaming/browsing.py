@@ -109,7 +109,8 @@ def abandoned_carts(shop: Shop, store: Store) -> StreamJob:
         payments = events.where("event = 'transaction'").select(*USER_PRODUCT, "ts")
         earlier = store.read_or_empty("payments", like=payments).join(adds, USER_PRODUCT, "semi")
         unpaid = judged(adds.distinct(), payments.unionByName(earlier)).where("NOT followed")
-        settled = judged(store.read_or_empty("unpaid_adds", like=adds), payments).where("followed")
+        waiting = store.read_or_empty("unpaid_adds", like=adds).join(payments, USER_PRODUCT, "semi")
+        settled = judged(waiting, payments).where("followed")
         times = events.select("ts")
         clock = times.union(store.read_or_empty("clock", like=times)).selectExpr("max(ts) AS ts")
         return {

@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from basketlens.graph.counts import USER_PRODUCT, combine, count_purchases
 from basketlens.graph.model import Graph, ShopGraph
 from basketlens.operators.merging import accumulate, unseen
-from basketlens.recommend.product_pages import cart_lists, cart_lists_from
+from basketlens.recommend.product_pages import cart_lists, cart_lists_from, seeds_beside
 from basketlens.recommend.requests import ASKED_COLUMNS, requests_of, touched_seeds
 from basketlens.sources.scratch import materialize
 from basketlens.sources.shop import Shop
@@ -17,8 +17,8 @@ from basketlens.streaming.runner import StreamJob
 def current_cart_lists(shop: Shop, store: Store) -> StreamJob:
     """Keep every product's cart list current as order lines arrive.
 
-    One purchase can reorder any list of its category and none outside it, so the lists of the
-    categories in a batch are replaced and the others are left alone.
+    A purchase can move its product in every list that could hold it. Those lists are made anew and
+    replace the stored ones whole, which also removes the entries that dropped out.
     """
     belongs_to = ShopGraph(shop).belongs_to
     key = ["category_id", *USER_PRODUCT]
@@ -26,11 +26,14 @@ def current_cart_lists(shop: Shop, store: Store) -> StreamJob:
     def merge(lines: DataFrame) -> Changes:
         counts = count_purchases(combine(shop.orders, lines)).join(belongs_to, "product_id")
         added = materialize(counts.select(*key, "total_order"))
-        edges = accumulate(store, "purchases", added, key, total_order="sum")
-        current = edges.applied_to(store.read_or_empty("purchases", like=added))
-        affected = materialize(current.join(added.select("category_id").distinct(), "category_id"))
-        lists = Upsert(cart_lists_from(affected), ["seed_product_id"])
-        return {"purchases": edges, "cart_lists": lists}
+        upsert = accumulate(store, "purchases", added, key, total_order="sum")
+        if "purchases" in store:
+            upsert = Upsert(materialize(upsert.rows), key)
+            edges = upsert.applied_to(store.read("purchases"))
+            lists = cart_lists_from(edges, materialize(seeds_beside(edges, added)))
+        else:
+            lists = cart_lists_from(added)
+        return {"purchases": upsert, "cart_lists": Upsert(lists, ["seed_product_id"])}
 
     return StreamJob(store, shop.stream("order_products"), merge, lambda: store.read("cart_lists"))
 

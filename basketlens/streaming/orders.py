@@ -29,8 +29,9 @@ def purchase_counts(shop: Shop, store: Store) -> StreamJob:
         new_lines = batch.where(
             "NOT is_order AND order_id IS NOT NULL AND product_id IS NOT NULL"
         ).select(*line_stream.columns)
-        orders = new_orders.union(store.read_or_empty("orders", like=new_orders))
         lines = new_lines.union(store.read_or_empty("waiting_lines", like=new_lines))
+        earlier = store.read_or_empty("orders", like=new_orders).join(lines, "order_id", "semi")
+        orders = new_orders.union(earlier)
         added = count_purchases(combine(orders, lines), dated=True)
         functions = {"total_order": "sum", "reorder_count": "sum", "last_ordered_at": "max"}
         totals = accumulate(store, "purchase_counts", added, USER_PRODUCT, **functions)

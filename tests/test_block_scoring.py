@@ -1,0 +1,67 @@
+"""Whatever a block's scorer calls proven is right, for any choice of hubs and head length."""
+
+from collections import defaultdict
+
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from basketlens.recommend.block_scoring import BlockScorer
+from tests.brute_force import all_paths
+
+LISTINGS = pa.list_(pa.struct({"list": pa.int32(), "score": pa.int64(), "paths": pa.int64()}))
+
+products = st.integers(0, 11)
+baskets = st.dictionaries(products, st.integers(1, 3), min_size=1, max_size=6)
+
+
+def block_of_first_user(ordinary, wide, hubs, head_length):
+    """The least that a block must hold to answer user 0."""
+    everyone = [*ordinary, *wide]
+    lists = defaultdict(lambda: defaultdict(list))
+    for number, hub in enumerate(hubs):
+        for basket in everyone:
+            for product in basket if hub in basket else ():
+                lists[number][product].append(basket[hub])
+    heads = [sorted(entries, key=lambda p: (-sum(entries[p]), p)) for entries in lists.values()]
+    for number, basket in enumerate(wide, len(hubs)):
+        lists[number] = {product: [count] for product, count in basket.items()}
+        heads.append(sorted(basket))
+
+    shareable = ordinary[0].keys() - set(hubs)
+    members = {user: b for user, b in enumerate(ordinary) if user == 0 or shareable & b.keys()}
+    held = list(set().union(*members.values(), *(head[:head_length] for head in heads)))
+    listings = [[(n, sum(e[p]), len(e[p])) for n, e in lists.items() if p in e] for p in held]
+    basket_columns = {
+        "user_id": list(members),
+        "asking": [user == 0 for user in members],
+        "basket": [[{"id": p, "n": n} for p, n in b.items()] for b in members.values()],
+    }
+    product_columns = {
+        "product_id": held,
+        "product_total_order": [sum(basket.get(p, 0) for basket in everyone) for p in held],
+        "buyers": [sum(p in basket for basket in everyone) for p in held],
+        "listings": pa.array(listings, LISTINGS),
+    }
+    return pa.table(basket_columns), pa.table(product_columns)
+
+
+@settings(max_examples=600, deadline=None, derandomize=True)
+@given(
+    ordinary=st.lists(baskets, min_size=1, max_size=7),
+    wide=st.lists(baskets, max_size=2),
+    hubs=st.lists(products, unique=True, max_size=6),
+    head_length=st.integers(1, 13),
+    k=st.integers(1, 4),
+    exclude_owned=st.booleans(),
+)
+def test_proven_places_are_exact(ordinary, wide, hubs, head_length, k, exclude_owned):
+    scorer = BlockScorer(hubs, len(wide), head_length, k, exclude_owned)
+    scored = scorer.score(*block_of_first_user(ordinary, wide, hubs, head_length)).to_pylist()
+    found = [tuple(row.values())[:-1] for row in scored if row["rank"]]
+    everyone = dict(enumerate([*ordinary, *wide]))
+    exact = [row for row in all_paths(everyone, k, exclude_owned) if row[0] == 0]
+
+    proven = k - scored[0]["in_doubt"]
+    assert found[:proven] == exact[:proven]
+    assert proven == k or head_length <= 12

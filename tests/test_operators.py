@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import combinations, permutations
+from itertools import combinations
 
 import pytest
 
@@ -14,20 +14,13 @@ from basketlens.operators.hubs import MAX_HUBS, Hubs
 from basketlens.operators.parallel import salted_join
 from basketlens.operators.ranking import ranked_overall, top_per_group
 from basketlens.operators.timelines import followed_within_a_day, totals_before
+from tests.brute_force import jaccard_pairs
 from tests.support import assert_rows, edge_table, frame, rows_of
 
 NOON = datetime(2025, 3, 8, 12)
 TICK = timedelta(microseconds=1)
 
 
-def jaccard_pairs(baskets):
-    for user, other in permutations(baskets, 2):
-        shared = len(baskets[user].keys() & baskets[other].keys())
-        either = len(baskets[user].keys() | baskets[other].keys())
-        if 10 * shared >= either:
-            yield user, other, shared, shared / either
-
-
 def staple_baskets():
     """Most customers share nothing but some of three staples, and many tie."""
     dice = random.Random(1)
