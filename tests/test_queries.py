@@ -1,32 +1,43 @@
-"""Every exact query against its statement in plain SQL."""
+"""Every exact query against its statement in plain SQL, and every query on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from basketlens.plans import jobs
 from basketlens.plans.definitions import plain_sql
 from basketlens.plans.listing import named_queries
-from tests.support import assert_matches_sql, assert_rows, run_sql
+from tests.support import assert_rows, run_sql
 
 QUERIES = named_queries()
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
+WHOLE_JOBS = ["graph_build_job", "serve_requests_job", "csv_quarantine"]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_odd_rows(spark, odd_shop, name):
-    expected = run_sql(odd_shop, plain_sql(QUERIES[name]))
-    assert expected, "the odd shop should give every query something to return"
-    assert_rows(QUERIES[name](spark, odd_shop), expected)
+@pytest.fixture(scope="module")
+def shops(odd_shop, empty_shop, data_root) -> dict[str, str]:
+    return {"odd": odd_shop, "empty": empty_shop, "sample": str(data_root / "sf0.001")}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_shop, name):
-    expected = [(0, 0, None, None, None, None)] if name == "similar_stats" else []
-    assert_rows(QUERIES[name](spark, empty_shop), expected)
+@pytest.fixture(scope="module")
+def runs(request, spark, shops):
+    """Start the selected queries side by side. On tiny tables each mostly waits for Spark."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["shop"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {(shop, name): pool.submit(QUERIES[name], spark, shops[shop]) for shop, name in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(
-    "query", [jobs.graph_build_job, jobs.serve_requests_job, jobs.csv_quarantine]
+    "shop, name", [("odd", name) for name in EXACT] + [("sample", name) for name in WHOLE_JOBS]
 )
-def test_sample_tables(spark, data_root, query):
-    tables = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, tables), query, tables)
+def test_rows_match_plain_sql(runs, shops, shop, name):
+    expected = run_sql(shops[shop], plain_sql(QUERIES[name]))
+    assert expected, "the tables should give every query something to return"
+    assert_rows(runs[shop, name].result(), expected)
+
+
+@pytest.mark.parametrize("shop, name", [("empty", name) for name in QUERIES])
+def test_no_input_gives_no_rows(runs, shop, name):
+    expected = [(0, 0, None, None, None, None)] if name == "similar_stats" else []
+    assert_rows(runs[shop, name].result(), expected)
