@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from basketlens.operators.hubs import Hubs, common_hubs
+from basketlens.operators.hubs import Hubs
 from basketlens.operators.ranking import LIST_LENGTH, top_per_group
 from basketlens.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def copurchase_neighbours(purchases: DataFrame, k: int = LIST_LENGTH) -> DataFra
 
 def _hub_neighbours(profiles: DataFrame, hubs: Hubs, k: int) -> DataFrame:
     """Each customer with the `k + 1` heaviest buyers of each combination of their hubs."""
-    common = common_hubs(profiles)
+    common = hubs.common_parts(profiles)
     order = f"{_purchases_of(hubs, 'common')} DESC, user_id"
     heaviest = top_per_group(profiles.join(common, "hubs"), "common", order, k + 1)
     offers = common.join(heaviest.selectExpr("common", "user_id AS other_id"), "common")

@@ -28,7 +28,8 @@ def build_relations(spark: SparkSession, delivery: str, output: str) -> Store:
 def count_event_files(spark: SparkSession, files: Sequence[str], output: str) -> Store:
     """Write one event relation for a list of event files. An empty list gives an empty one."""
     store = Store(spark, output)
-    store.commit(event_relation(feeds.EVENTS.good_rows(read_lines(spark, files))))
+    events = feeds.EVENTS.good_rows(read_lines(spark, feeds.EVENTS, files))
+    store.commit(event_relation(events))
     return store
 
 

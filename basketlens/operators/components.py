@@ -66,8 +66,11 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = [np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)]
     ids, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
     root = np.arange(len(ids))
-    while (np.diff(roots := np.sort(root[ends.reshape(2, -1)], axis=0), axis=0)).any():
-        np.minimum.at(root, roots[1], roots[0])
+    while True:
+        lower, higher = np.sort(root[ends.reshape(2, -1)], axis=0)
+        if (lower == higher).all():
+            break
+        np.minimum.at(root, higher, lower)
         while (root != root[root]).any():
             root = root[root]
     yield pa.record_batch({"id": ids, "root": ids[root]})
