@@ -1,3 +1,5 @@
+"""Runs the command line, under `python -m basketlens` or `spark-submit`."""
+
 from basketlens.cli import main
 
 if __name__ == "__main__":

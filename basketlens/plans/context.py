@@ -9,8 +9,10 @@ from basketlens.sources.store import Store
 
 
 def shop_graph(spark: SparkSession, data_dir: str) -> ShopGraph:
+    """The graph of the tables in `data_dir`."""
     return ShopGraph(Shop(spark, data_dir))
 
 
 def scratch_store(spark: SparkSession) -> Store:
+    """A new, empty store that lasts as long as the application."""
     return Store(spark, scratch_folder(spark))

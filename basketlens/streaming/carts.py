@@ -44,6 +44,7 @@ def cart_answers(shop: Shop, store: Store, graph: Graph | None = None) -> Stream
     The answer is the product's cart list in order, or an empty array if the user gets none.
     """
     graph = graph or ShopGraph(shop)
+    pair = ["user_id", "seed_product_id"]
     admitted = touched_seeds(graph.interactions).selectExpr("*", "true AS admitted")
     lists = materialize(
         cart_lists(graph)
@@ -52,9 +53,9 @@ def cart_answers(shop: Shop, store: Store, graph: Graph | None = None) -> Stream
     )
 
     def merge(requests: DataFrame) -> Changes:
+        asked = unseen(store, "answers", requests_of(requests, "cart"), ["request_id"])
         answers = (
-            unseen(store, "answers", requests_of(requests, "cart"), ["request_id"])
-            .join(admitted, ["user_id", "seed_product_id"], "left")
+            asked.join(admitted.join(asked, pair, "semi"), pair, "left")
             .join(lists, "seed_product_id", "left")
             .selectExpr(*ASKED_COLUMNS, "if(admitted, nvl(list, array()), array()) AS product_ids")
         )
