@@ -77,22 +77,16 @@ def product_vectors(
     squares = " + ".join(f"{axis} * {axis}" for axis in axes)
     length = f"sqrt({squares}) AS length"
 
-    def passed_on(nodes: DataFrame, source: str, target: str) -> DataFrame:
-        # A staple or a trade buyer says little about any one of its many neighbours.
-        damped = (f"{axis} / (length * sqrt(degree)) AS {axis}" for axis in axes)
-        return (
-            edges.join(nodes.selectExpr(source, *damped), source)
-            .groupBy(target)
-            .agg(expr("count(*) AS degree"), *(expr(f"sum({axis}) AS {axis}") for axis in axes))
-            .selectExpr("*", length)
-        )
-
-    random = (f"double(xxhash64(user_id, {seed})) AS {axis}" for seed, axis in enumerate(axes))
-    users = edges.groupBy("user_id").agg(expr("count(*) AS degree")).selectExpr("*", *random)
-    products = passed_on(users.selectExpr("*", length), "user_id", "product_id")
+    def summed(rows: DataFrame, node: str, divisor: str) -> DataFrame:
+        sums = (expr(f"sum({axis} / ({divisor})) AS {axis}") for axis in axes)
+        return rows.groupBy(node).agg(expr("count(*) AS degree"), *sums).selectExpr("*", length)
+
+    random = (f"xxhash64(user_id, {seed}) AS {axis}" for seed, axis in enumerate(axes))
+    products = summed(edges.selectExpr("product_id", *random), "product_id", "pow(2, 63)")
     for _ in range(smoothing):
-        users = passed_on(products, "product_id", "user_id")
-        products = passed_on(users, "user_id", "product_id")
+        # A staple says little about any one of its many buyers.
+        users = summed(edges.join(products, "product_id"), "user_id", "length * sqrt(degree)")
+        products = summed(edges.join(users, "user_id"), "product_id", "length")
     vector = ", ".join(f"{axis} / length" for axis in axes)
     return products.where(f"degree >= {min_buyers:d}").selectExpr(
         "product_id", "degree AS buyers", f"array({vector}) AS vector"

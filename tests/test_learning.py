@@ -56,14 +56,24 @@ def test_learned_lists_beat_best_sellers(spark, market, store):
     )
 
 
-def test_vectors_put_products_with_common_buyers_close(spark, market):
-    products, buyers, vectors = zip(*rows_of(learning.product_vectors(spark, market)))
-    expected = ask(market, "SELECT product_id, buyers FROM sales WHERE buyers >= 5")
+@pytest.fixture
+def market_with_a_giant_buyer(market, tmp_path) -> str:
+    """The market, with a third of all orders given to one user."""
+    giant = "SELECT * REPLACE (if(order_id % 3 = 0, 1, user_id) AS user_id) FROM shop_orders"
+    unchanged = {table: ask(market, f"FROM {table}") for table in ("products", "order_products")}
+    return write_shop(tmp_path, shop_orders=ask(market, giant), **unchanged)
+
+
+@pytest.mark.parametrize("shop", ["market", "market_with_a_giant_buyer"])
+def test_vectors_put_products_with_common_buyers_close(spark, request, shop):
+    tables = request.getfixturevalue(shop)
+    products, buyers, vectors = zip(*rows_of(learning.product_vectors(spark, tables)))
+    expected = ask(tables, "SELECT product_id, buyers FROM sales WHERE buyers >= 5")
     assert list(zip(products, buyers)) == sorted(expected)
     vectors = np.array(vectors)
     assert vectors.shape[1] == 32 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
 
-    edges = pd.DataFrame(ask(market, "SELECT product_id, user_id, 1 FROM bought"))
+    edges = pd.DataFrame(ask(tables, "SELECT product_id, user_id, 1 FROM bought"))
     holds = edges.pivot(index=0, columns=1, values=2).fillna(0).loc[list(products)].to_numpy()
     upper = np.triu_indices(len(products), 1)
     common, nearness = (holds @ holds.T)[upper], (vectors @ vectors.T)[upper]
