@@ -12,10 +12,14 @@ from basketlens.sources.store import Store
 
 _IDLE_DAYS = days_between("last_ordered_at", "user_last_at")
 
+# Counts level off here. A linear model would otherwise carry what it learned from households on to
+# an account with thousands of orders, and predict that it never buys anything again.
+LONG_HISTORY = 30
+
 FEATURES = {
-    "times_bought": "ln(total_order)",
-    "user_orders": "ln(orders)",
-    "order_share": "least(total_order / orders, 1)",
+    "times_bought": f"ln(least(total_order, {LONG_HISTORY}))",
+    "user_orders": f"ln(least(orders, {LONG_HISTORY}))",
+    "order_share": f"least(total_order / least(orders, {LONG_HISTORY}), 1)",
     "idle_days": f"coalesce(log1p({_IDLE_DAYS}), 0)",
     "in_last_order": "(last_ordered_at = user_last_at) IS TRUE",
     "product_repeats": "(repeat_buyers + 1) / (buyers + 2)",
