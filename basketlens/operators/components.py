@@ -1,20 +1,9 @@
 """Connected components by repeated contraction (Boegeholz, Brand and Todor, 2020)."""
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from basketlens.session import ship_with_tasks
-from basketlens.sources.scratch import materialize, materialize_and_measure
-
-ship_with_tasks(sys.modules[__name__])
-
-# Once contraction has left no more links than this (4 MB), one task finishes faster than a pass.
-REMAINDER_LINKS = 250_000
+from basketlens.sources.scratch import materialize, materialize_and_measure, release
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -22,21 +11,23 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)")
 
 
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For every `id` that has a link, a `root`: one node that its whole component agrees on.
 
-    In each pass every node merges into the first of its neighbourhood under a fresh pseudo-random
-    order. That shrinks any graph, even a chain, by a constant share, so passes are logarithmic in
-    the number of nodes and each is cheaper than the one before.
+    In each pass every node merges into the first of its neighbourhood, until no link is left.
+    Every other pass takes a fresh pseudo-random order, which shrinks any graph, even a chain, by
+    a constant share. The rest go by id, which folds a star around its lowest node at once.
     """
     links = materialize(links)
     merges = []
     while True:
-        merges.append(materialize(_first_neighbours(links, seed=len(merges))))
-        links, left = materialize_and_measure(_contract(links, merges[-1]), links="count(*)")
-        if left["links"] <= remainder_links:
+        merges.append(materialize(_first_neighbours(links, turn=len(merges))))
+        remaining, left = materialize_and_measure(_contract(links, merges[-1]), links="count(*)")
+        release(links)
+        links = remaining
+        if not left["links"]:
             break
-    roots = links.coalesce(1).mapInArrow(_finish, "id BIGINT, root BIGINT")
+    roots = merges.pop()
     for merge in reversed(merges):
         onward = roots.selectExpr("id AS root", "root AS final_root")
         roots = merge.join(onward, "root", "left").selectExpr(
@@ -45,9 +36,10 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
     return roots
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    own, other = (f"struct(xxhash64({node}, {seed}), {node} AS id)" for node in ("id", "other_id"))
-    return both_directions(links).groupBy("id").agg(expr(f"min(least({own}, {other})).id AS root"))
+def _first_neighbours(links: DataFrame, turn: int) -> DataFrame:
+    own, other = (f"struct(xxhash64({node}, {turn}), {node} AS id)" for node in ("id", "other_id"))
+    first = f"min(least({own}, {other})).id" if turn % 2 else "min(least(id, other_id))"
+    return both_directions(links).groupBy("id").agg(expr(f"{first} AS root"))
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
@@ -59,18 +51,3 @@ def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
         .selectExpr("least(root, other_root) AS id", "greatest(root, other_root) AS other_id")
         .distinct()
     )
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the higher root of every link under the lower one, until all links are within a tree."""
-    links = [np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)]
-    ids, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
-    root = np.arange(len(ids))
-    while True:
-        lower, higher = np.sort(root[ends.reshape(2, -1)], axis=0)
-        if (lower == higher).all():
-            break
-        np.minimum.at(root, higher, lower)
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"id": ids, "root": ids[root]})

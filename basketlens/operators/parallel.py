@@ -1,13 +1,14 @@
-"""Keeping the whole cluster busy in steps that turn few rows into many."""
+"""Keeping the whole cluster busy when one key is hot, or few rows turn into many."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast
 
-# Bounds the broadcast table of hot keys. Any further keys are joined unsalted.
-MAX_SALTED_KEYS = 100_000
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -16,8 +17,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes a stage by its input. It would give a few rows to one task although
     they are about to become many; a stated number of partitions is left alone.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,13 +35,7 @@ def salted_join(
     right rows are copied to each slice.
     """
     keys = list(keys)
-    hot = broadcast(
-        left.groupBy(*keys)
-        .count()
-        .where(f"count > {slice_rows}")
-        .orderBy(["count", *keys], ascending=False)
-        .limit(MAX_SALTED_KEYS)
-    )
+    hot = left.groupBy(*keys).count().where(f"count > {slice_rows}")
     slices = f"coalesce(count DIV {slice_rows} + 1, 1)"
     cut = left.join(hot, keys, "left").selectExpr(
         *left.columns, f"pmod(xxhash64({split_by}), {slices}) AS slice"
@@ -52,6 +46,18 @@ def salted_join(
     return spread_join(cut, copied, [*keys, "slice"]).drop("slice")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, split_by: str) -> DataFrame:
+    """Left join to a `table` with one row per `key`, where one key may hold most of `rows`.
+
+    The rows of a key are salted by the hash of `split_by`, and its entry is copied to the salts
+    that occur. `rows` is read twice, so it should be a stored table.
+    """
+    salt = f"pmod(xxhash64({split_by}), {shuffle_partitions(rows)})"
+    salted = rows.selectExpr("*", f"CAST({salt} AS INT) AS salt")
+    copied = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copied, [key, "salt"], "left").drop("salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

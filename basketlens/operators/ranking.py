@@ -1,8 +1,10 @@
 """Ranks and top lists. An `order` is SQL text. It should end in an id, to settle ties."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from basketlens.functions.ids import ROW_IN_PARTITION
+from basketlens.operators.parallel import shuffle_partitions
 from basketlens.sources.scratch import materialize
 
 # How many products a page shows.
@@ -41,3 +43,24 @@ def ranked_overall(rows: DataFrame, largest: str, then: str) -> DataFrame:
         .selectExpr("part", "sum(count) OVER (ORDER BY part) - count + 1 AS start")
     )
     return placed.join(starts, "part").selectExpr(*rows.columns, "start + row_in_part AS position")
+
+
+def laid_end_to_end(rows: DataFrame, group: str, place: str, ties: str, amount: str) -> DataFrame:
+    """Add `before`: the total `amount` of the group's earlier rows, by `place` and then `ties`.
+
+    `place` should spread over the BIGINT range, as a hash does. Its top bits cut each group into
+    runs that are summed in parallel, and only the runs' totals meet. `rows` is read twice.
+    """
+    low_bits = 64 - shuffle_partitions(rows).bit_length()
+    cut = rows.selectExpr("*", f"shiftright({place}, {low_bits}) AS run")
+    starts = (
+        cut.groupBy(group, "run")
+        .agg(expr(f"sum({amount}) AS total"))
+        .selectExpr(
+            group, "run", f"sum(total) OVER (PARTITION BY {group} ORDER BY run) - total AS origin"
+        )
+    )
+    window = f"PARTITION BY {group}, run ORDER BY {place}, {ties} ROWS UNBOUNDED PRECEDING"
+    return cut.join(starts, [group, "run"]).selectExpr(
+        *rows.columns, f"origin + sum({amount}) OVER ({window}) - {amount} AS before"
+    )

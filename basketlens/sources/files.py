@@ -60,7 +60,11 @@ class Folder:
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._fs.delete(self._child(name), True)
+            self.remove_temporary(name)
+
+    def remove_temporary(self, name: str) -> None:
+        """Remove a subfolder that this application made under a new name of its own."""
+        self._fs.delete(self._child(name), True)
 
     def _create_subfolder(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -6,10 +6,11 @@ size of the rows, which it checks before it broadcasts them.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,8 +19,10 @@ from pyspark.sql.functions import expr
 from basketlens.sources.files import Folder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -40,10 +43,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that is read several times."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return _write(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
@@ -53,6 +53,31 @@ def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFra
     return materialize(rows.observe(observation, *measures)), observation.get
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free the tables and shuffle files of its steps."""
+    folder, before = scratch_folder(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with short_lived_scratch(spark):
+            return _write(build(), folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        parent, _, name = _written.pop(table).rpartition("/")
+        Folder(table.sparkSession, parent).remove_temporary(name)
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+    _written[table] = folder
+    return table
+
+
 def _root(spark: SparkSession) -> str:
     return _application_folder(spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None))
 

@@ -60,12 +60,12 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(name: str, value: str) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -11,8 +11,8 @@ from basketlens.graph.similarity import similar_customers, similar_pairs
 from basketlens.graph.structure import dense_core
 from basketlens.operators.components import connected_components
 from basketlens.operators.hubs import MAX_HUBS, Hubs
-from basketlens.operators.parallel import salted_join
-from basketlens.operators.ranking import ranked_overall, top_per_group
+from basketlens.operators.parallel import salted_join, salted_lookup
+from basketlens.operators.ranking import laid_end_to_end, ranked_overall, top_per_group
 from basketlens.operators.timelines import followed_within_a_day, totals_before
 from tests.brute_force import jaccard_pairs
 from tests.support import assert_rows, edge_table, frame, rows_of
@@ -78,6 +78,22 @@ def test_salted_join_is_whole_and_splits_the_hot_key(spark):
     assert joined.where("key = 0").selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_salted_lookup_keeps_every_row_once(spark):
+    rows = [(0, row) for row in range(40)] + [(1, 0), (1, 0), (2, None), (None, 3)]
+    table = frame(spark, [(0, "hot"), (1, "twice"), (9, "unused")], "key BIGINT, name STRING")
+    found = salted_lookup(frame(spark, rows, "key BIGINT, a BIGINT"), table, "key", split_by="a")
+    assert_rows(found, [(key, a, {0: "hot", 1: "twice"}.get(key)) for key, a in rows])
+
+
+def test_rows_laid_end_to_end_leave_no_gap(spark):
+    dice = random.Random(5)
+    rows = [(row % 2, dice.randint(-3, 3) << 61, row, dice.randrange(4)) for row in range(60)]
+    table = frame(spark, rows, "team INT, place BIGINT, id INT, size BIGINT")
+    before = [sum(x[3] for x in rows if x[0] == row[0] and x < row) for row in rows]
+    expected = [(*row, total) for row, total in zip(rows, before)]
+    assert_rows(laid_end_to_end(table, "team", "place", "id", "size"), expected)
+
+
 def test_overall_positions_are_dense_across_partitions(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(item, item % 7) for item in range(200)]
@@ -91,14 +107,11 @@ def test_an_empty_top_list_is_refused(spark):
         top_per_group(spark.range(1), "id", "id", 0)
 
 
-@pytest.mark.parametrize("remainder_links", [0, 1000])
-def test_components_of_chain_star_and_clique(spark, remainder_links):
+def test_components_of_chain_star_and_clique(spark):
     chain = random.Random(3).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((100, leaf) for leaf in range(101, 150))]
     links += [*combinations(range(200, 210), 2), (300, 301), (301, 300)]
-    roots = rows_of(
-        connected_components(frame(spark, links, "id BIGINT, other_id BIGINT"), remainder_links)
-    )
+    roots = rows_of(connected_components(frame(spark, links, "id BIGINT, other_id BIGINT")))
     assert all(node // 100 == root // 100 for node, root in roots)
     assert sorted(Counter(root for _, root in roots).values()) == [2, 10, 50, 100]
 
