@@ -1,5 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +17,7 @@ from basketlens.llm.texts import in_portions
 TOKEN = np.dtype("<u4")
 
 _PORTION_BYTES = 48_000_000
-_PARTS_AT_ONCE = 10_000
+_WORDS_PER_CALL = 100
 
 # UTF-8 bytes with which no white space starts.
 _STARTS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
@@ -27,16 +29,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     Only a document of over `max_length` ids is cut, so that all but its first piece are full. A
     null or empty text is `end_id` alone. The tokenizer's file is read here and sent to the tasks.
     """
-    definition = Tokenizer.from_file(str(tokenizer_file)).to_str()
+    loaded = Tokenizer.from_file(str(tokenizer_file))
+    loaded.no_truncation()
+    loaded.no_padding()
+    definition, widths = loaded.to_str(), _token_widths(loaded)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. More threads would only each keep a cache of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts in in_portions(pc.fill_null(batch["text"], ""), _PORTION_BYTES):
-                ids, ends = _encode(tokenizer, texts)
+                ids, ends = _encode(tokenizer, widths, texts.cast(pa.string()))
                 lengths = np.diff(ends, prepend=0) + 1
                 yield _pieces(doc_ids, np.insert(ids, ends, end_id), lengths, max_length)
                 doc_ids = doc_ids[len(texts) :]
@@ -46,39 +51,61 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     )
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and where each text's end. Equal parts are encoded once."""
-    bounds, content = _buffers(texts.cast(pa.string()))
-    is_cut = np.zeros(len(content) + 1, bool)
-    if _splits_before_spaces(tokenizer):
-        is_cut[: max(len(content) - 1, 0)] = (content[:-1] == ord(" ")) & _STARTS_WORD[content[1:]]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    parts = _from_buffers(pa.string(), cuts, content).dictionary_encode()
-    part_bounds, ids = _buffers(_encode_each(tokenizer, parts.dictionary).take(parts.indices))
-    return ids.view(TOKEN), part_bounds[np.searchsorted(cuts, bounds[1:])] // TOKEN.itemsize
-
-
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach across the point before a space that a word follows."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
-    )
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text per id, if the tokenizer always cuts before a space that a word follows."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    spaced = any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+    if not plain or spaced or tokenizer.normalizer is not None:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+    widths[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return widths
+
 
+def _encode(
+    tokenizer: Tokenizer, widths: np.ndarray | None, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where each text's end.
 
-def _encode_each(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
-    lists = [pa.array([], pa.list_(pa.uint32()))]
-    for first in range(0, len(parts), _PARTS_AT_ONCE):
-        some = parts.slice(first, _PARTS_AT_ONCE).to_pylist()
-        encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        lists.append(pa.array([part.ids for part in encoded], lists[0].type))
-    ids = pa.concat_arrays(lists)
-    return _as_binary(ids.offsets.to_numpy(), ids.values.to_numpy())
+    With `widths`, each distinct word is encoded only once, which is several times faster.
+    """
+    if widths is None:
+        return _encode_plainly(tokenizer, texts)
+    bounds, content = _buffers(texts)
+    is_cut = _word_starts(content)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = _from_buffers(pa.string(), cuts, content).dictionary_encode()
+    encoded = _encode_words(tokenizer, widths, words.dictionary)
+    id_bounds, ids = _buffers(encoded.take(words.indices))
+    return ids.view(TOKEN), id_bounds[np.searchsorted(cuts, bounds[1:])] // TOKEN.itemsize
+
+
+def _encode_words(tokenizer: Tokenizer, widths: np.ndarray, words: pa.Array) -> pa.Array:
+    """Each word's ids. Words that start at a sure cut are strung together, to save calls."""
+    bounds, content = _buffers(words)
+    follows_on = _word_starts(content)[bounds] & (np.diff(bounds, append=0) > 1)
+    follows_on[::_WORDS_PER_CALL] = False
+    ids, _ = _encode_plainly(tokenizer, _from_buffers(pa.string(), bounds[~follows_on], content))
+    return _as_binary(np.searchsorted(np.cumsum(widths[ids]), bounds, side="right"), ids)
+
+
+def _encode_plainly(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, ends = array("I"), []
+    for text in texts:
+        ids.extend(tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0].ids)
+        ends.append(len(ids))
+    return np.asarray(ids, TOKEN), np.array(ends)
+
+
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether a space and then a word start there."""
+    starts = np.zeros(len(content) + 1, bool)
+    starts[:-2] = (content[:-1] == ord(" ")) & _STARTS_WORD[content[1:]]
+    return starts
 
 
 def _pieces(
