@@ -46,20 +46,18 @@ def signature(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     A text shorter than a shingle is one shingle. All texts without words have one signature.
     """
-    draws = np.array([xxhash.xxh64_intdigest(b"", seed) for seed in range(2 * PLACES)], np.uint64)
-    factors, shifts = draws[:PLACES] | np.uint64(1), draws[PLACES:]
+    draws = np.array([[xxhash.xxh32_intdigest(b"", seed)] for seed in range(2 * PLACES)], np.uint32)
+    factors, shifts = draws[:PLACES] | np.uint32(1), draws[PLACES:]
 
     @arrow_udf("BINARY")
     def sign(texts: pa.Array) -> pa.Array:
-        lowest = np.full((len(texts), PLACES), np.iinfo(np.uint64).max)
+        lowest = np.full((len(texts), PLACES), np.iinfo(np.uint32).max, np.uint32)
         for row, content in zip(lowest, utf8_bytes(texts)):
-            hashes = shingle_hashes(content, shingle_words)
+            hashes = shingle_hashes(content, shingle_words).astype(np.uint32)
             for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-                permuted = hashes[first : first + _SHINGLES_AT_ONCE, None] * factors + shifts
-                np.minimum(row, permuted.min(axis=0), out=row)
-        # The top bits of a minimum are mostly zero, so the kept ones come from the middle.
-        places = (lowest >> np.uint64(16)).astype(_PLACE)
-        return pa.array([row.tobytes() for row in places], pa.binary())
+                permuted = factors * hashes[first : first + _SHINGLES_AT_ONCE] + shifts
+                np.minimum(row, permuted.min(axis=1), out=row)
+        return pa.array([row.tobytes() for row in lowest.astype(_PLACE)], pa.binary())
 
     return sign(text)
 
