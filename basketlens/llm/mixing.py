@@ -91,8 +91,10 @@ def mix(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout()) -> Data
     A run lies at `offset` in the block at `slot` of `shard`. Each source gives its target to the
     nearest word; only its last block of an epoch, or of the mix, can be short.
     """
+    # Spark would judge the slots by the few counts that they are made from, and broadcast them.
     return (
         _slots(shard_counts(targets, layout), layout)
+        .hint("merge")
         .join(_blocks(sizes, layout), ["stream", "block"])
         .where("offset < words")
         .selectExpr(
