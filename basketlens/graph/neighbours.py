@@ -3,56 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from basketlens.operators.hubs import Hubs
+from basketlens.operators.hubs import HUB_SIZE, HubGroups, mark_hubs
+from basketlens.operators.parallel import spread_join
 from basketlens.operators.ranking import LIST_LENGTH, top_per_group
 from basketlens.sources.scratch import materialize
 
 
-def copurchase_neighbours(purchases: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def copurchase_neighbours(
+    purchases: DataFrame, k: int = LIST_LENGTH, hub_size: int = HUB_SIZE
+) -> DataFrame:
     """For each customer, the `k` others with the most purchases of the products that both bought.
 
-    Only buyers of ordinary products are paired. Through hubs alone, all customers with the same
-    hubs have the same best neighbours, so those are found once per combination of hubs.
+    Only buyers of ordinary products are all paired. Through hubs alone, a customer's best
+    neighbours are among the heaviest buyers of each combination of their hubs.
     """
-    hubs = Hubs.among(purchases, "product_id")
+    edges, has_hubs = mark_hubs(purchases, "product_id", hub_size)
+    held = "sort_array(collect_list(struct(product_id, total_order)) FILTER (WHERE hub)) AS held"
     profiles = materialize(
-        purchases.groupBy("user_id").agg(
-            expr(f"bit_or({hubs.bit}) AS hubs"),
-            *(
-                expr(f"sum(if(product_id = {hub}L, total_order, 0)) AS bought_{number}")
-                for number, hub in enumerate(hubs.ids)
-            ),
-        )
+        edges.groupBy("user_id")
+        .agg(expr(held))
+        .selectExpr("user_id AS id", "held.product_id AS hubs", "held")
     )
-    ordinary = purchases.where(f"NOT {hubs.test}")
+    ordinary = edges.where("NOT hub")
     theirs = ordinary.selectExpr("product_id", "user_id AS other_id", "total_order AS weight")
-    joined = hubs.pair_up(ordinary.select("user_id", "product_id"), theirs, split_by="user_id")
+    met = spread_join(ordinary.select("user_id", "product_id"), theirs, ["product_id"])
+    if has_hubs:
+        met = met.unionByName(_hub_neighbours(profiles, k), allowMissingColumns=True)
     neighbours = (
-        joined.unionByName(_hub_neighbours(profiles, hubs, k), allowMissingColumns=True)
-        .where("user_id <> other_id")
+        met.where("user_id <> other_id")
         .groupBy("user_id", "other_id")
         .agg(expr("count(product_id) AS shared"), expr("coalesce(sum(weight), 0) AS weight"))
-        .join(profiles.selectExpr("user_id", "hubs AS own_hubs"), "user_id")
-        .join(profiles.withColumnRenamed("user_id", "other_id"), "other_id")
+        .join(profiles.selectExpr("id AS user_id", "hubs AS own_hubs"), "user_id")
+        .join(profiles.withColumnRenamed("id", "other_id"), "other_id")
         .selectExpr(
             "user_id",
             "other_id",
-            "shared + bit_count(own_hubs & hubs) AS shared_products",
-            f"weight + {_purchases_of(hubs, 'own_hubs')} AS weight",
+            "shared + size(array_intersect(own_hubs, hubs)) AS shared_products",
+            f"weight + {_purchases_of('held', 'own_hubs')} AS weight",
         )
     )
     return top_per_group(neighbours, "user_id", "weight DESC, other_id", k)
 
 
-def _hub_neighbours(profiles: DataFrame, hubs: Hubs, k: int) -> DataFrame:
-    """Each customer with the `k + 1` heaviest buyers of each combination of their hubs."""
-    common = hubs.common_parts(profiles)
-    order = f"{_purchases_of(hubs, 'common')} DESC, user_id"
-    heaviest = top_per_group(profiles.join(common, "hubs"), "common", order, k + 1)
-    offers = common.join(heaviest.selectExpr("common", "user_id AS other_id"), "common")
-    return profiles.join(offers.drop("common").distinct(), "hubs").select("user_id", "other_id")
+def _hub_neighbours(profiles: DataFrame, k: int) -> DataFrame:
+    holders = profiles.where("size(hubs) > 0")
+    offerers = materialize(top_per_group(holders, "held", "id", k + 1).drop("rank"))
+    groups = HubGroups.grow(holders.selectExpr("*", "1 AS needs"), offerers)
+    pairs = groups.candidates(f"{_purchases_of('other.held', 'combo')} DESC, other.id", k + 1)
+    return pairs.selectExpr("own.id AS user_id", "other.id AS other_id")
 
 
-def _purchases_of(hubs: Hubs, mask: str) -> str:
-    """SQL for a profile's purchases of the hubs in `mask`."""
-    return " + ".join(["0L", *(f"bit_get({mask}, {n}) * bought_{n}" for n in range(len(hubs)))])
+def _purchases_of(held: str, hubs: str) -> str:
+    """SQL for a profile's purchases of the given hubs."""
+    counted = f"if(array_contains({hubs}, edge.product_id), coalesce(edge.total_order, 0), 0)"
+    return f"aggregate({held}, 0L, (total, edge) -> total + {counted})"

@@ -7,10 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from basketlens.graph.similarity import similar_customers, similar_pairs
+from basketlens.graph.neighbours import copurchase_neighbours
+from basketlens.graph.similarity import similar_pairs
 from basketlens.graph.structure import dense_core
 from basketlens.operators.components import connected_components
-from basketlens.operators.hubs import MAX_HUBS, Hubs
+from basketlens.operators.hubs import HUB_SIZE, HubGroups
+from basketlens.operators.overlap import JACCARD, Overlaps
 from basketlens.operators.parallel import salted_join, salted_lookup
 from basketlens.operators.ranking import laid_end_to_end, ranked_overall, top_per_group
 from basketlens.operators.timelines import followed_within_a_day, totals_before
@@ -32,30 +34,88 @@ def staple_baskets():
 
 
 def crowded_baskets():
-    """More popular products than a mask has bits."""
+    """Everyone has nearly all of many popular products."""
     dice = random.Random(2)
-    return {
-        user: dict.fromkeys(set(range(MAX_HUBS + 5)) - {dice.randrange(MAX_HUBS + 5)}, 1)
-        for user in range(80)
-    }
-
+    return {user: dict.fromkeys(set(range(68)) - {dice.randrange(68)}, 1) for user in range(80)}
 
-@pytest.mark.parametrize("baskets", [staple_baskets(), crowded_baskets()])
-def test_similarity_through_hubs_equals_brute_force(spark, baskets):
-    edges, pairs = edge_table(spark, baskets), list(jaccard_pairs(baskets))
-    assert Hubs.among(edges, "product_id")
-    assert_rows(similar_pairs(edges), [pair for pair in pairs if pair[0] < pair[1]])
 
-    best = []
-    for user in baskets:
-        partners = sorted((-score, other) for one, other, _, score in pairs if one == user)[:3]
-        best += [(user, other, -score, rank) for rank, (score, other) in enumerate(partners, 1)]
-    assert_rows(similar_customers(edges), best)
-
-
-def test_hubs_tell_when_some_found_no_place(spark):
-    hubs = Hubs.among(edge_table(spark, crowded_baskets()), "product_id")
-    assert hubs.crowded and len(hubs) == MAX_HUBS
+def popular_baskets(customers: int, products: int):
+    """Every product is popular, and nearly every customer has a choice of six of their own."""
+    dice = random.Random(products)
+    baskets = {
+        user: {p: dice.randint(1, 3) for p in range(products) if dice.random() < 6 / products}
+        for user in range(customers)
+    }
+    return {user: basket for user, basket in baskets.items() if basket}
+
+
+def overlaps_of(spark, baskets, hub_size: int) -> Overlaps:
+    return Overlaps(edge_table(spark, baskets).toDF("id", "item", "times").drop("times"), hub_size)
+
+
+HUB_CASES = {
+    "staples": staple_baskets(),
+    "crowded": crowded_baskets(),
+    "40 popular": popular_baskets(500, 40),
+    "200 popular": popular_baskets(700, 200),
+}
+
+
+@pytest.mark.parametrize("case", HUB_CASES)
+def test_similarity_through_hubs_equals_brute_force(spark, case):
+    overlaps, pairs = overlaps_of(spark, HUB_CASES[case], 14), list(jaccard_pairs(HUB_CASES[case]))
+    assert_rows(overlaps.all_pairs(JACCARD, 0.1), [pair for pair in pairs if pair[0] < pair[1]])
+
+    best, ranks = [], Counter()
+    for pair in sorted(pairs, key=lambda pair: (-pair[3], pair[1])):
+        ranks[pair[0]] += 1
+        best += [(*pair, ranks[pair[0]])] if ranks[pair[0]] <= 3 else []
+    assert_rows(overlaps.top_partners(JACCARD, 0.1, 3), best)
+
+
+@pytest.mark.parametrize("case", ["staples", "40 popular"])
+def test_few_pairs_connect_what_all_pairs_connect(spark, case):
+    def groups(links) -> set[frozenset]:
+        group_of = {}
+        for ends in links:
+            merged = frozenset().union(*(group_of.get(end, {end}) for end in ends))
+            group_of |= dict.fromkeys(merged, merged)
+        return set(group_of.values())
+
+    found = overlaps_of(spark, HUB_CASES[case], 14).connecting_pairs(JACCARD, 0.45)
+    exact = [pair[:2] for pair in jaccard_pairs(HUB_CASES[case]) if pair[3] >= 0.45]
+    assert groups(rows_of(found)) == groups(exact)
+
+
+@pytest.mark.parametrize("case", ["staples", "40 popular"])
+def test_neighbours_through_hubs_equal_brute_force(spark, case):
+    baskets, expected = HUB_CASES[case], []
+    for user, own in baskets.items():
+        common = {other: [b[p] for p in own if p in b] for other, b in baskets.items()}
+        del common[user]
+        best = sorted((-sum(counts), other, len(counts)) for other, counts in common.items())
+        best = [entry for entry in best if entry[2]]
+        expected += [(user, o, n, -w, rank) for rank, (w, o, n) in enumerate(best[:4], 1)]
+    assert_rows(copurchase_neighbours(edge_table(spark, baskets), 4, hub_size=14), expected)
+
+
+@pytest.mark.parametrize("products, fewer", [(40, 4000), (200, 10_000)])
+def test_work_on_hubs_grows_in_line_with_customers(spark, monkeypatch, products, fewer):
+    """With this many customers, all products are hubs under the default limit."""
+    work, candidates = [], HubGroups.candidates
+
+    def counted(groups, *arguments):
+        pairs = candidates(groups, *arguments)
+        work.append(groups.rows.count() + pairs.count())
+        return pairs
+
+    monkeypatch.setattr(HubGroups, "candidates", counted)
+    for customers in (fewer, 2 * fewer):
+        baskets = popular_baskets(customers, products)
+        overlaps_of(spark, baskets, HUB_SIZE).top_partners(JACCARD, 0.1, 3)
+    buyers = Counter(product for basket in baskets.values() for product in basket)
+    assert work[1] <= 2.5 * work[0]
+    assert work[1] <= sum(count**2 for count in buyers.values()) / 5
 
 
 def test_exactly_one_tenth_is_similar(spark):
