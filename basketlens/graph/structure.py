@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from basketlens.functions.events import IS_INTERACTION
 from basketlens.graph.model import Graph, catalogued
 from basketlens.operators.parallel import union_all
-from basketlens.sources.scratch import materialize_and_measure
+from basketlens.sources.scratch import materialize, materialize_and_measure, release
 
 
 def customer_profiles(
@@ -64,15 +64,30 @@ def degree_distribution(graph: Graph) -> DataFrame:
 def dense_core(purchases: DataFrame, min_degree: int = 5) -> DataFrame:
     """The largest set of purchase edges in which every node has at least `min_degree` of them.
 
-    Users below the limit are dropped, then products, until a pass drops nothing.
+    Each pass drops the nodes below the limit and lowers their neighbours' degrees. Only the table
+    of degrees is rewritten; the edges are filtered once, at the end.
     """
-    columns = ["user_id", "product_id", "total_order"]
-    edges, size = purchases.select(*columns), None
-    while True:
-        for node in ("user_id", "product_id"):
-            weak = edges.groupBy(node).count().where(f"count < {min_degree:d}")
-            edges = edges.join(weak, node, "anti")
-        edges, left = materialize_and_measure(edges.select(*columns), size="count(*)")
-        if left["size"] in (size, 0):
-            return edges
-        size = left["size"]
+    node, weak = ["is_user", "id"], f"degree < {min_degree:d}"
+    ends = purchases.selectExpr(
+        "stack(2, true, user_id, product_id, false, product_id, user_id) AS (is_user, id, other_id)"
+    )
+    degrees, found = materialize_and_measure(
+        ends.groupBy(*node).agg(expr("count(*) AS degree")), weak=f"count_if({weak})"
+    )
+    while found["weak"]:
+        dropped, earlier = materialize(degrees.where(weak).select(*node)), degrees
+        losses = ends.join(dropped, node, "semi").selectExpr("NOT is_user", "other_id", "-1L")
+        # A node that was dropped before has only losses, so its sum is negative.
+        degrees, found = materialize_and_measure(
+            earlier.where(f"NOT {weak}")
+            .union(losses)
+            .groupBy(*node)
+            .agg(expr("sum(degree) AS degree"))
+            .where("degree > 0"),
+            weak=f"count_if({weak})",
+        )
+        release(dropped, earlier)
+    users = degrees.where("is_user").selectExpr("id AS user_id")
+    products = degrees.where("NOT is_user").selectExpr("id AS product_id")
+    core = purchases.join(users, "user_id", "semi").join(products, "product_id", "semi")
+    return core.select("user_id", "product_id", "total_order")
