@@ -78,6 +78,9 @@ class Graph(Protocol):
     purchases: DataFrame
     interactions: DataFrame
 
+    def interactions_among(self, keys: DataFrame) -> DataFrame:
+        """Only the interaction edges of the users, products or pairs in `keys`."""
+
 
 class StoredGraph:
     """The graph that the load jobs wrote."""
@@ -89,6 +92,9 @@ class StoredGraph:
         self.purchases = store.read("purchases")
         self.interactions = store.read("interactions")
 
+    def interactions_among(self, keys: DataFrame) -> DataFrame:
+        return self.interactions.join(keys, keys.columns, "semi")
+
 
 class ShopGraph:
     """The graph straight from the shop's tables. Edges are computed once, when first used."""
@@ -119,6 +125,10 @@ class ShopGraph:
     def interactions(self) -> DataFrame:
         return materialize(interaction_edges(self.shop.events, self.products, self.customers))
 
+    def interactions_among(self, keys: DataFrame) -> DataFrame:
+        events = self.shop.events.join(keys, keys.columns, "semi")
+        return interaction_edges(events, self.products, self.customers)
+
     @cached_property
     def held_out(self) -> DataFrame:
         """The distinct users and catalogued products of the held-out orders."""

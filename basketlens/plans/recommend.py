@@ -6,7 +6,6 @@ from basketlens.graph.counts import count_purchases
 from basketlens.graph.similarity import similar_customers
 from basketlens.plans.context import shop_graph
 from basketlens.recommend import best_sellers, evaluation, landing, personal, requests
-from basketlens.recommend.landing_blocks import BlockLimits
 from basketlens.recommend.product_pages import cart_lists, view_lists
 
 
@@ -49,6 +48,16 @@ def landing_one_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.with_product_names(entries, graph.products)
 
 
+def view_one_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view list of the last request that gets one, without making any other list."""
+    return _last_list(spark, data_dir, "view")
+
+
+def cart_one_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cart list of the last request that gets one, without making any other list."""
+    return _last_list(spark, data_dir, "cart")
+
+
 def landing_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products that each landing visitor has not bought, filled up with best sellers."""
     graph = shop_graph(spark, data_dir)
@@ -64,9 +73,9 @@ def landing_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing lists from short heads of the staples' lists; nine in ten places are proven right."""
+    """Landing lists from short heads of the shared lists; nine in ten places are proven right."""
     purchases = shop_graph(spark, data_dir).purchases
-    lists = landing.landing_lists(purchases, recall=0.9, limits=BlockLimits(head_length=100))
+    lists = landing.landing_lists(purchases, recall=0.9, head_length=40)
     return lists.select("user_id", "product_id", "rank")
 
 
@@ -124,3 +133,9 @@ def request_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how much of the catalogue the cart lists ever suggest."""
     return evaluation.cart_coverage(shop_graph(spark, data_dir))
+
+
+def _last_list(spark: SparkSession, data_dir: str, page: str) -> DataFrame:
+    graph = shop_graph(spark, data_dir)
+    user_id, product_id = requests.last_answered(graph, graph.shop.requests, page)
+    return requests.page_list_of(graph, page, user_id, product_id)

@@ -12,6 +12,7 @@ from pyspark.sql.functions import expr
 from basketlens.graph.model import Graph, product_sales
 from basketlens.operators.parallel import salted_join
 from basketlens.operators.ranking import LIST_LENGTH, ranked, top_per_group
+from basketlens.sources.scratch import materialize
 
 LIST_COLUMNS = ["seed_product_id", "product_id", "peer_count", "product_total_order", "rank"]
 
@@ -24,8 +25,10 @@ def view_lists(graph: Graph, seeds: DataFrame | None = None) -> DataFrame:
 
     `seeds` has the column `seed_product_id`; without it, every product is one.
     """
-    bought = _seed_buyers(graph.purchases.join(graph.belongs_to, "product_id"), _SHELF, seeds)
-    touched = graph.interactions.join(graph.belongs_to, "product_id").select(*_SHELF, "product_id")
+    edges = graph.purchases.join(graph.belongs_to, "product_id")
+    bought = materialize(_seed_buyers(edges, _SHELF, seeds))
+    of_peers = graph.interactions_among(bought.select("user_id").distinct())
+    touched = of_peers.join(graph.belongs_to, "product_id").select(*_SHELF, "product_id")
     entries = (
         salted_join(bought, touched, _SHELF, split_by="seed_product_id")
         .groupBy("seed_product_id", "product_id")
@@ -72,6 +75,15 @@ def seeds_beside(edges: DataFrame, products: DataFrame) -> DataFrame:
     return beside.selectExpr("product_id AS seed_product_id").distinct()
 
 
+def seeds_with_a_list(graph: Graph, page: str) -> DataFrame:
+    """The seeds whose list for the page is not empty, found without making any list."""
+    liked, needed = (graph.interactions, 1) if page == "view" else (graph.purchases, 2)
+    shelves = liked.join(graph.belongs_to, "product_id").groupBy(*_SHELF).count()
+    edges = graph.purchases.join(graph.belongs_to, "product_id")
+    served = edges.join(shelves.where(f"count >= {needed}"), _SHELF, "semi")
+    return served.selectExpr("product_id AS seed_product_id").distinct()
+
+
 def page_lists(graph: Graph) -> DataFrame:
     """The view and the cart list of every product, told apart by `page`."""
     view = view_lists(graph).selectExpr("'view' AS page", "*")

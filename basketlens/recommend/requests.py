@@ -1,15 +1,21 @@
 """Answers to the pages' requests for recommendations. A retried request is answered once."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import lit
 
 from basketlens.graph.model import Graph
-from basketlens.operators.parallel import union_all
+from basketlens.operators.parallel import salted_join, union_all
 from basketlens.recommend.landing import landing_lists
-from basketlens.recommend.product_pages import LIST_COLUMNS, cart_lists, view_lists
+from basketlens.recommend.product_pages import (
+    LIST_COLUMNS,
+    cart_lists,
+    seeds_with_a_list,
+    view_lists,
+)
+from basketlens.sources.scratch import materialize
 
 ASKED_COLUMNS = ["request_id", "user_id", "seed_product_id"]
+PAGE_LISTS = {"view": view_lists, "cart": cart_lists}
 
 
 def requests_of(requests: DataFrame, page: str) -> DataFrame:
@@ -46,12 +52,12 @@ def answer_landing(graph: Graph, requests: DataFrame) -> DataFrame:
 
 def answer_view(graph: Graph, requests: DataFrame) -> DataFrame:
     """Each product-view request with its product's view list."""
-    return _answer_product_page(graph, requests_of(requests, "view"), view_lists)
+    return _answer_product_page(graph, requests_of(requests, "view"), "view")
 
 
 def answer_cart(graph: Graph, requests: DataFrame) -> DataFrame:
     """Each add-to-cart request with its product's cart list."""
-    return _answer_product_page(graph, requests_of(requests, "cart"), cart_lists)
+    return _answer_product_page(graph, requests_of(requests, "cart"), "cart")
 
 
 def answer_requests(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -77,14 +83,38 @@ def answer_requests(graph: Graph, requests: DataFrame) -> DataFrame:
 
 def lists_per_interaction(graph: Graph, lists: DataFrame) -> DataFrame:
     """View or cart lists for every customer and seed that could ask for one."""
-    answers = touched_seeds(graph.interactions).join(lists, "seed_product_id")
-    return with_product_names(answers.select("user_id", *LIST_COLUMNS), graph.products)
+    return _handed_out(graph, touched_seeds(graph.interactions), lists)
+
+
+def page_list_of(graph: Graph, page: str, user_id: int | None, product_id: int | None) -> DataFrame:
+    """One customer's view or cart list for one product. Without an interaction it is empty."""
+    asked = graph.products.where(graph.products.product_id == product_id).select(
+        lit(user_id).cast("BIGINT").alias("user_id"), "product_id"
+    )
+    return _answer_product_page(graph, asked.toDF(*ASKED_COLUMNS[1:]), page)
+
+
+def last_answered(graph: Graph, requests: DataFrame, page: str) -> tuple[int | None, int | None]:
+    """The user and the product of the page's latest request that gets a list; else two nulls."""
+    admitted = _admitted(graph, requests_of(requests, page))
+    answered = admitted.join(seeds_with_a_list(graph, page), "seed_product_id", "semi")
+    latest = (f"max_by({column}, request_id)" for column in ASKED_COLUMNS[1:])
+    return tuple(answered.selectExpr(*latest).first())
+
+
+def _admitted(graph: Graph, asked: DataFrame) -> DataFrame:
+    gates = graph.interactions_among(asked.selectExpr("user_id", "seed_product_id AS product_id"))
+    return asked.join(touched_seeds(gates), ASKED_COLUMNS[1:], "semi").select(*asked.columns)
+
+
+def _answer_product_page(graph: Graph, asked: DataFrame, page: str) -> DataFrame:
+    admitted = materialize(_admitted(graph, asked))
+    lists = PAGE_LISTS[page](graph, admitted.select("seed_product_id").distinct())
+    return _handed_out(graph, admitted, lists)
 
 
-def _answer_product_page(
-    graph: Graph, asked: DataFrame, make_lists: Callable[[Graph, DataFrame], DataFrame]
-) -> DataFrame:
-    admitted = asked.join(touched_seeds(graph.interactions), ["user_id", "seed_product_id"], "semi")
-    lists = make_lists(graph, asked.select("seed_product_id"))
-    answers = admitted.join(lists, "seed_product_id").select(*ASKED_COLUMNS, *LIST_COLUMNS[1:])
-    return with_product_names(answers, graph.products)
+def _handed_out(graph: Graph, askers: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each asker with their seed's list. Many may ask for one long list, so the join is salted."""
+    named = with_product_names(lists.select(*LIST_COLUMNS), graph.products)
+    answers = salted_join(askers, named, ["seed_product_id"], split_by=askers.columns[0])
+    return answers.select(*askers.columns, *named.columns[1:])
