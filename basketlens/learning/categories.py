@@ -1,51 +1,81 @@
-"""Guessing a product's category from the words of its name."""
+"""Guessing a product's category from the words of its name, by naive Bayes.
+
+The model is two tables, so it knows every word of the catalogue however many there are.
+"""
+
+import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
-from basketlens.learning.classifier import held_out_by, save_model
-from basketlens.sources.scratch import materialize_and_measure
-from basketlens.sources.store import Store
+from basketlens.learning.classifier import held_out_by
+from basketlens.sources.scratch import materialize
+from basketlens.sources.store import Changes, Replace, Store
 
-# The model holds one weight per word and aisle.
-MAX_WORDS = 1 << 17
+log = logging.getLogger(__name__)
 
-_IS_EXAMPLE = "known_category_id IS NOT NULL AND NOT held_out"
-_COLUMNS = ["product_id", "known_category_id", "held_out"]
+SMOOTHING = 0.1
 
+_WORDS = r"array_distinct(regexp_extract_all(lower(product_name), '\\p{L}+', 0))"
 
-def predict_categories(products: DataFrame, aisles: DataFrame, store: Store) -> DataFrame:
-    """A naive Bayes guess for every product whose name has an ASCII letter.
 
-    With no categorised product to learn from, the guesses are null and no model is saved.
-    """
+def predict_categories(products: DataFrame, aisles: DataFrame, store: Store) -> DataFrame:
+    """A guess for every product whose name has an ASCII letter; null if there are no examples."""
     known = aisles.selectExpr("category_id", "category_id AS known_category_id")
-    named, counts = materialize_and_measure(
+    named = materialize(
         products.where("product_name RLIKE '[A-Za-z]'")
         .join(known, "category_id", "left")
-        .selectExpr("product_id", "product_name", "known_category_id", held_out_by("product_id")),
-        examples=f"count_if({_IS_EXAMPLE})",
-    )
-    if not counts["examples"]:
-        return named.selectExpr(*_COLUMNS, "CAST(NULL AS BIGINT) AS predicted_category_id")
-
-    examples = named.where(_IS_EXAMPLE)
-    labels = StringIndexer(inputCol="known_category_id", outputCol="label").fit(examples)
-    steps = [
-        RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"\p{L}+", gaps=False),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="guess", labels=labels.labels),
-    ]
-    model = Pipeline(stages=steps).fit(labels.transform(examples))
-    guesses = model.transform(named).selectExpr(
-        *_COLUMNS, "CAST(guess AS BIGINT) AS predicted_category_id"
+        .selectExpr("product_id", "product_name", "known_category_id", held_out_by("product_id"))
+    )
+    store.commit(_model_tables(named.where("known_category_id IS NOT NULL AND NOT held_out")))
+    guesses = materialize(
+        named.drop("product_name").join(guess_categories(named, store), "product_id", "left")
     )
     quality = guesses.where("held_out AND known_category_id IS NOT NULL").selectExpr(
         "count(*) AS products",
         "avg(if(predicted_category_id = known_category_id, 1, 0)) AS accuracy",
     )
-    save_model(store, model, quality)
+    store.commit({}, {"quality": quality.first().asDict()})
+    log.info("saved a model in %s with held-out quality %s", store.root, store.note("quality"))
     return guesses
+
+
+def guess_categories(products: DataFrame, model: Store) -> DataFrame:
+    """Each product's likeliest category among those that use one of its words, else the largest."""
+    categories = model.read("categories")
+    known_words = products.selectExpr("product_id", f"explode({_WORDS}) AS word").join(
+        model.read("words"), "word"
+    )
+    score = "round(prior + words * per_word + evidence, 9)"
+    best = (
+        known_words.selectExpr("*", "count(*) OVER (PARTITION BY product_id) AS words")
+        .selectExpr("product_id", "words", "inline(uses)")
+        .groupBy("product_id", "words", "category_id")
+        .agg(expr("sum(evidence) AS evidence"))
+        .join(categories, "category_id")
+        .groupBy("product_id")
+        .agg(expr(f"min_by(category_id, struct(-{score}, category_id)) AS best"))
+    )
+    largest = categories.selectExpr("min_by(category_id, struct(-prior, category_id))").scalar()
+    return (
+        products.join(best, "product_id", "left")
+        .withColumn("largest", largest)
+        .selectExpr("product_id", "coalesce(best, largest) AS predicted_category_id")
+    )
+
+
+def _model_tables(examples: DataFrame) -> Changes:
+    """Log probabilities: a category's `prior`, any word's, and what its own words have above."""
+    examples = examples.selectExpr("known_category_id AS category_id", f"{_WORDS} AS words")
+    words = materialize(
+        examples.selectExpr("category_id", "explode(words) AS word")
+        .groupBy("word", "category_id")
+        .agg(expr(f"log1p(count(*) / {SMOOTHING}D) AS evidence"))
+        .groupBy("word")
+        .agg(expr("collect_list(struct(category_id, evidence)) AS uses"))
+    )
+    categories = examples.groupBy("category_id").agg(
+        expr("ln(count(*)) AS prior"),
+        expr(f"-ln(sum(size(words)) / {SMOOTHING}D + {words.count()}) AS per_word"),
+    )
+    return {"words": Replace(words), "categories": Replace(categories)}

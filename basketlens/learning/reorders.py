@@ -12,14 +12,12 @@ from basketlens.sources.store import Store
 
 _IDLE_DAYS = days_between("last_ordered_at", "user_last_at")
 
-# Counts level off here. A linear model would otherwise carry what it learned from households on to
-# an account with thousands of orders, and predict that it never buys anything again.
-LONG_HISTORY = 30
-
+# The number of orders tells much about a short history and next to nothing about a long one, so
+# its feature fades out by itself. With the plain share of orders, a linear model would carry what
+# it learned from households on to an account with thousands, and expect it to buy nothing again.
 FEATURES = {
-    "times_bought": f"ln(least(total_order, {LONG_HISTORY}))",
-    "user_orders": f"ln(least(orders, {LONG_HISTORY}))",
-    "order_share": f"least(total_order / least(orders, {LONG_HISTORY}), 1)",
+    "times_bought": "log1p(total_order)",
+    "short_history": "pow(0.5, orders)",
     "idle_days": f"coalesce(log1p({_IDLE_DAYS}), 0)",
     "in_last_order": "(last_ordered_at = user_last_at) IS TRUE",
     "product_repeats": "(repeat_buyers + 1) / (buyers + 2)",

@@ -7,21 +7,19 @@ from pyspark.sql.functions import expr
 
 from basketlens.graph.counts import USER_PRODUCT
 from basketlens.graph.model import customers_of
-from basketlens.graph.similarity import audience_overlaps
-from basketlens.operators.parallel import spread
 from basketlens.operators.ranking import LIST_LENGTH, top_per_group
 from basketlens.recommend.best_sellers import fill_up, sales_positions
+from basketlens.recommend.landing import landing_lists
 from basketlens.session import concurrently
 from basketlens.sources.scratch import materialize
 from basketlens.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# The asymmetric cosine of Aiolli (2013): near the chance that a buyer of one product also buys the
-# other, with a small penalty on popular ones. One common buyer is taken for coincidence.
-AFFINITY = "(shared - 1) / (pow(size, 0.85) * pow(other_size, 0.15))"
-MIN_AFFINITY = 1e-6
-NEIGHBOURS = 20
+# What a common purchase says about taste (Cooper et al., 2014): less if the product is popular, and
+# less if the other customer buys a great deal. Weights are whole numbers, so that sums are exact.
+EDGE_WEIGHT = "1 / (pow(buyers, 0.85) * sqrt(size))"
+WEIGHT_SCALE = 10**9
 
 DIMENSIONS = 32
 
@@ -31,26 +29,21 @@ def learn_recommendations(
 ) -> DataFrame:
     """`k` new products for every customer, by a nearest-neighbour model between products.
 
-    The model, saved as the table `model`, gives each product's strongest affinities. A candidate
-    scores their sum over the customer's products, so unlike with a factor model no customer is
-    compared with the whole catalogue. Best sellers fill up short lists, with scores below zero.
+    The model, saved as the table `model`, weighs each purchase edge. The affinity of one product
+    for another is the weight of its edges to their common buyers, and a candidate scores the sum of
+    all its affinities from the customer's products. Best sellers fill up short lists, below zero.
     `held_out` serves only the hit rates in the note `quality`.
     """
     model, positions = concurrently(
         store.spark,
         [
-            lambda: store.publish("model", _neighbours(purchases)),
+            lambda: store.publish("model", _edge_weights(purchases)),
             lambda: sales_positions(purchases, by="buyers"),
         ],
     )
-    scores = (
-        spread(purchases, "user_id")
-        .join(model, "product_id")
-        .groupBy("user_id", expr("other_id AS product_id"))
-        .agg(expr("round(sum(affinity), 9) AS score"))
-        .join(purchases, USER_PRODUCT, "anti")
-    )
-    best = materialize(top_per_group(scores, "user_id", "score DESC, product_id", k).drop("rank"))
+    best = landing_lists(
+        model.withColumnRenamed("weight", "total_order"), k=k, exclude_owned=True
+    ).selectExpr(*USER_PRODUCT, f"score / {WEIGHT_SCALE} AS score")
 
     def completed(lists: DataFrame) -> DataFrame:
         filled = fill_up(lists, customers_of(purchases), purchases, positions, k)
@@ -93,9 +86,12 @@ def product_vectors(
     )
 
 
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    best = audience_overlaps(purchases).top_partners(AFFINITY, MIN_AFFINITY, NEIGHBOURS)
-    return best.selectExpr("id AS product_id", "other_id", "score AS affinity")
+def _edge_weights(purchases: DataFrame) -> DataFrame:
+    return (
+        purchases.join(purchases.groupBy("user_id").agg(expr("count(*) AS size")), "user_id")
+        .join(purchases.groupBy("product_id").agg(expr("count(*) AS buyers")), "product_id")
+        .selectExpr(*USER_PRODUCT, f"ceil({WEIGHT_SCALE}D * {EDGE_WEIGHT}) AS weight")
+    )
 
 
 def _hit_rates(

@@ -1,14 +1,14 @@
 """The learned models: exact rows and labels, quality on held-out data, and no leaks."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
-from basketlens.learning.categories import predict_categories
+from basketlens.learning.categories import guess_categories, predict_categories
 from basketlens.learning.reorders import predict_reorders
 from basketlens.learning.reranking import rerank_landing_lists
 from basketlens.learning.segments import segment_customers
@@ -56,12 +56,17 @@ def test_learned_lists_beat_best_sellers(spark, market, store):
     )
 
 
+def with_a_giant_buyer(tables: str, folder: Path, giant: int) -> str:
+    """A copy of the tables, with a third of all orders given to one user."""
+    user = f"if(order_id % 3 = 0, {giant}, user_id) AS user_id"
+    orders = ask(tables, f"SELECT * REPLACE ({user}) FROM shop_orders")
+    unchanged = {table: ask(tables, f"FROM {table}") for table in ("products", "order_products")}
+    return write_shop(folder, shop_orders=orders, **unchanged)
+
+
 @pytest.fixture
 def market_with_a_giant_buyer(market, tmp_path) -> str:
-    """The market, with a third of all orders given to one user."""
-    giant = "SELECT * REPLACE (if(order_id % 3 = 0, 1, user_id) AS user_id) FROM shop_orders"
-    unchanged = {table: ask(market, f"FROM {table}") for table in ("products", "order_products")}
-    return write_shop(tmp_path, shop_orders=ask(market, giant), **unchanged)
+    return with_a_giant_buyer(market, tmp_path, giant=1)
 
 
 @pytest.mark.parametrize("shop", ["market", "market_with_a_giant_buyer"])
@@ -126,6 +131,15 @@ def test_reorder_model_is_accurate_calibrated_and_saved(spark, market, store):
     assert saved.numFeatures == len(store.note("features"))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_reorder_model_stays_calibrated_for_a_held_out_giant(spark, data_root, tmp_path, scale):
+    tables = with_a_giant_buyer(str(data_root / scale), tmp_path, giant=5)
+    found = learning.reorder_prediction(spark, tables)
+    held_out = found.where("held_out AND label IS NOT NULL").toPandas()
+    assert roc_area(held_out) >= 0.66
+    assert held_out.probability.mean() == pytest.approx(held_out.label.mean(), abs=0.05)
+
+
 def test_held_out_orders_do_not_reach_the_reorder_model(spark, odd_shop, tmp_path):
     tables = odd_tables(seed=1)
     hidden = {
@@ -181,6 +195,23 @@ def test_reranking_permutes_lists_and_lifts_hits(spark, market, store):
     )
 
 
+def test_events_around_held_out_orders_do_not_reach_the_reranker(spark, odd_shop, tmp_path):
+    tables = odd_tables(seed=1)
+    ordered = ask(
+        odd_shop,
+        """SELECT ordered_at, user_id, product_id
+        FROM shop_orders JOIN order_products USING (order_id) WHERE eval_set = 'train'""",
+    )
+    tables["shop_events"] += [
+        (time, user, event, product, None)
+        for at, user, product in ordered * 3
+        for time in (None, at, at and at - timedelta(days=1))
+        for event in ("view", "addtocart", "transaction")
+    ]
+    tempted = learning.landing_reranker(spark, write_shop(tmp_path, **tables))
+    assert ordered and rows_of(tempted) == rows_of(learning.landing_reranker(spark, odd_shop))
+
+
 def test_categories_are_guessed_from_names(spark, market, store):
     shop = Shop(spark, market)
     found = predict_categories(shop.products, shop.aisles, store).toPandas()
@@ -190,9 +221,10 @@ def test_categories_are_guessed_from_names(spark, market, store):
     assert accuracy >= 0.6 and store.note("quality")["accuracy"] == pytest.approx(accuracy)
     assert set(found.predicted_category_id) <= set(known[~known.held_out].known_category_id)
 
-    saved = PipelineModel.load(f"{store.root}/{store.note('model')}")
-    spellings = frame(spark, [("Bulk Pears",), ("  BULK   pears ",)], "product_name STRING")
-    assert saved.transform(spellings).select("guess").distinct().count() == 1
+    spellings = enumerate(["Bulk Pears", "  BULK   pears "])
+    unseen = frame(spark, spellings, "product_id BIGINT, product_name STRING")
+    (_, one), (_, other) = rows_of(guess_categories(unseen, store))
+    assert one == other is not None
 
 
 @pytest.mark.parametrize("category, guess", [(None, None), (1, 1)])
