@@ -17,7 +17,17 @@ def write_relation(rows: DataFrame, folder: str) -> None:
 def read_relation(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """Read every data file of a folder, leaving out success markers and checksum files.
 
-    A field that does not fit its declared type is null; the rest of its row is kept.
+    A field that does not fit its declared type is null; the rest of its row is kept. Files are
+    split among tasks, unless some text in the folder runs over a line break.
     """
     # Under the default null marker, a quoted empty text would be read as null too.
-    return spark.read.csv(literal_path(folder), schema, multiLine=True, nullValue="\0", **_DIALECT)
+    reader = spark.read.schema(schema).options(nullValue="\0", **_DIALECT)
+    rows = reader.csv(literal_path(folder))
+    if "string" in dict(rows.dtypes).values() and _has_open_quote(spark, folder):
+        return reader.csv(literal_path(folder), multiLine=True)
+    return rows
+
+
+def _has_open_quote(spark: SparkSession, folder: str) -> bool:
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return spark.read.text(literal_path(folder)).where(f"({quotes}) % 2 = 1").count() > 0

@@ -5,8 +5,11 @@ the table. Here new rows always go to a new folder, and one small commit file th
 folders that make up each table. Nothing is deleted: a reader keeps a whole version while a job
 writes the next one, and `Store.unused_folders` tells a retention job what may go.
 
+A table that changes by key is hashed into parts. A change reads, writes and compacts only the parts
+that its keys fall into.
+
     <root>/_commits/0000000002.json
-    <root>/<table>/<commit>-<random>/part-*.parquet
+    <root>/<table>/<commit>-<random>/[slice=<part>/]part-*.parquet
 """
 
 import json
@@ -14,6 +17,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +28,12 @@ from basketlens.sources.files import Folder, literal_path
 from basketlens.sources.relations import read_relation, write_relation
 
 # An upsert costs readers an anti-join, and an append a folder to list. After this many of either,
-# the table is rewritten in one piece.
+# a part is rewritten in one piece.
 MAX_UPSERTS = 8
 MAX_APPENDS = 256
 
 _COMMITS = "_commits"
+_PART = "slice"
 
 
 @dataclass(frozen=True)
@@ -41,9 +46,10 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to the table."""
+    """Add `rows` to the table. `by` names the columns by which it will be read `near` rows."""
 
     rows: DataFrame
+    by: Sequence[str] = ()
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         return stored.unionByName(self.rows)
@@ -53,12 +59,14 @@ class Append:
 class Upsert:
     """Put `rows` in place of all stored rows of the same `key`, and drop the keys in `delete`.
 
-    Only the changed rows are written. Key columns must not be null.
+    Only the changed rows are written. Key columns must not be null, and a table keeps one key.
+    `by` names those of them that choose a row's part; by default all do.
     """
 
     rows: DataFrame
     key: Sequence[str]
     delete: DataFrame | None = None
+    by: Sequence[str] = ()
 
     def keys(self) -> DataFrame:
         """The keys whose stored rows go."""
@@ -87,28 +95,30 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows as of the last commit. Later commits do not change them."""
+    def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of the last commit. Later commits do not change them.
+
+        With `near`, only the parts that those rows fall into are read.
+        """
         entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
         if entry["csv"]:
+            schema = StructType.fromJson(entry["schema"])
             return read_relation(self.spark, self.folder(table), schema)
-        base, *upserts = entry["layers"]
-        rows = self._read_parquet(base["rows"], schema)
-        for layer in upserts:
-            replaced = self._read_parquet([layer["replaces"]], schema)
-            kept = rows.join(replaced, layer["key"], "anti")
-            rows = self._read_parquet(layer["rows"], schema).unionByName(kept)
-        return rows
+        parts = set(entry["parts"])
+        if near is not None and entry["by"] and parts:
+            parts &= {str(part) for (part,) in near.selectExpr(_part(entry)).distinct().collect()}
+        return self._read_parts(entry, parts)
 
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """The table, or no rows with the columns of `like` before its first commit."""
-        return self.read(table) if table in self else like.limit(0)
+    def read_or_empty(
+        self, table: str, like: DataFrame, near: DataFrame | None = None
+    ) -> DataFrame:
+        """As `read`, but no rows with the columns of `like` before the table's first commit."""
+        return self.read(table, near) if table in self else like.limit(0)
 
     def folder(self, table: str) -> str:
         """The one folder that holds a table written by `Replace`, for other tools to read."""
-        folders = [name for layer in self._entry(table)["layers"] for name in layer["rows"]]
-        if len(folders) > 1:
+        folders = _folders(self._entry(table), "rows")
+        if len(folders) != 1:
             raise ValueError(f"table {table!r} is spread over {len(folders)} folders")
         return f"{self.root}/{folders[0]}"
 
@@ -137,10 +147,11 @@ class Store:
         """Folders of earlier versions and failed writes. Ask only while no job is writing."""
         unused = []
         for table, entry in self._state["tables"].items():
-            used = {name for layer in entry["layers"] for name in layer["rows"]}
-            used |= {layer["replaces"] for layer in entry["layers"][1:]}
-            present = (f"{table}/{name}" for name in self._folder.names(table))
-            unused += [f"{self.root}/{name}" for name in present if name not in used]
+            used = {*_folders(entry, "rows"), *_folders(entry, "replaces")}
+            partly_used = {name.rpartition("/")[0] for name in used}
+            for write in (f"{table}/{name}" for name in self._folder.names(table)):
+                present = self._part_folders(write).values() if write in partly_used else [write]
+                unused += [f"{self.root}/{name}" for name in present if name not in used]
         return unused
 
     def new_folder_name(self, table: str) -> str:
@@ -155,36 +166,95 @@ class Store:
     def _write(self, table: str, change: Change) -> dict:
         """Write the files of a change and return the table's new entry in the commit."""
         if isinstance(change, Replace):
-            return self._write_whole(table, change.rows, change.csv)
+            return self._write_whole(table, change.rows, csv=change.csv)
+        by = change.by or getattr(change, "key", ())
         if table not in self:
-            return self._write_whole(table, change.rows)
+            return self._write_whole(table, change.rows, by)
         entry = self._entry(table)
         if entry["csv"]:
             raise ValueError(f"the CSV table {table!r} can only be replaced")
         columns = StructType.fromJson(entry["schema"]).names
-        *earlier, last = entry["layers"]
-        if len(earlier) >= MAX_UPSERTS or len(last["rows"]) > MAX_APPENDS:
-            return self._write_whole(table, change.applied_to(self.read(table)).select(*columns))
-        added = self._write_parquet(table, change.rows.select(*columns))
-        if isinstance(change, Append):
-            return {**entry, "layers": [*earlier, {**last, "rows": [*last["rows"], added]}]}
-        replaces = added if change.delete is None else self._write_parquet(table, change.keys())
-        layer = {"rows": [added], "key": list(change.key), "replaces": replaces}
-        return {**entry, "layers": [*earlier, last, layer]}
-
-    def _write_whole(self, table: str, rows: DataFrame, csv: bool = False) -> dict:
-        if csv:
-            name = self.new_folder_name(table)
+        if by and not entry["by"]:
+            return self._write_whole(table, change.applied_to(self.read(table)).select(columns), by)
+        added = self._write_parts(table, entry, change.rows.select(columns))
+        parts = dict(entry["parts"])
+        if isinstance(change, Upsert):
+            entry = {**entry, "key": entry["key"] or list(change.key)}
+            if entry["key"] != list(change.key):
+                raise ValueError(f"the table {table!r} has the key {entry['key']}")
+            gone = added
+            if change.delete is not None:
+                gone = self._write_parts(table, entry, change.keys())
+            for part in gone.keys() & parts.keys():
+                parts[part] = [*parts[part], {"rows": [], "replaces": [gone[part]]}]
+        for part, folder in added.items():
+            *earlier, last = parts.get(part, _layers())
+            parts[part] = [*earlier, {**last, "rows": [*last["rows"], folder]}]
+        return self._compacted(table, {**entry, "parts": parts})
+
+    def _compacted(self, table: str, entry: dict) -> dict:
+        due = {
+            part
+            for part, layers in entry["parts"].items()
+            if len(layers) > MAX_UPSERTS + 1 or len(layers[-1]["rows"]) > MAX_APPENDS
+        }
+        if not due:
+            return entry
+        rewritten = self._write_parts(table, entry, self._read_parts(entry, due))
+        kept = {part: layers for part, layers in entry["parts"].items() if part not in due}
+        return {**entry, "parts": kept | {part: _layers(name) for part, name in rewritten.items()}}
+
+    def _write_whole(
+        self, table: str, rows: DataFrame, by: Sequence[str] = (), csv: bool = False
+    ) -> dict:
+        count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        entry = {"schema": rows.schema.jsonValue(), "csv": csv, "by": list(by), "count": count}
+        folders = self._write_parts(table, entry, rows)
+        return entry | {"key": [], "parts": {part: _layers(name) for part, name in folders.items()}}
+
+    def _write_parts(self, table: str, entry: dict, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder, and return the folder of each part that got any."""
+        name = self.new_folder_name(table)
+        if entry["by"]:
+            placed = rows.selectExpr("*", f"{_part(entry)} AS {_PART}").hint("rebalance", _PART)
+            placed.write.partitionBy(_PART).parquet(f"{self.root}/{name}")
+            return self._part_folders(name)
+        if entry["csv"]:
             write_relation(rows, f"{self.root}/{name}")
         else:
-            name = self._write_parquet(table, rows)
-        return {"schema": rows.schema.jsonValue(), "csv": csv, "layers": [{"rows": [name]}]}
+            rows.write.parquet(f"{self.root}/{name}")
+        return {"0": name}
+
+    def _part_folders(self, write: str) -> dict[str, str]:
+        names = (name for name in self._folder.names(write) if name.startswith(f"{_PART}="))
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
+
+    def _read_parts(self, entry: dict, parts: set[str]) -> DataFrame:
+        """Parts share no key, so their first layers are read together, then their second ones."""
+        schema = StructType.fromJson(entry["schema"])
+
+        def read(layers: Sequence[dict | None], kind: str) -> DataFrame:
+            names = (name for layer in layers if layer for name in layer[kind])
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            return reader.parquet(*(literal_path(f"{self.root}/{name}") for name in names))
+
+        stacks = (entry["parts"][part] for part in sorted(parts))
+        base, *upserts = zip_longest(_layers(), *stacks)
+        rows = read(base, "rows")
+        for layers in upserts:
+            kept = rows.join(read(layers, "replaces"), entry["key"], "anti")
+            rows = read(layers, "rows").unionByName(kept)
+        return rows
+
+
+def _part(entry: dict) -> str:
+    return f"pmod(xxhash64({', '.join(entry['by'])}), {entry['count']})"
+
+
+def _layers(*folders: str) -> list[dict]:
+    """A part that consists of the given folders alone."""
+    return [{"rows": list(folders), "replaces": []}]
 
-    def _write_parquet(self, table: str, rows: DataFrame) -> str:
-        name = self.new_folder_name(table)
-        rows.write.parquet(f"{self.root}/{name}")
-        return name
 
-    def _read_parquet(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        folders = [literal_path(f"{self.root}/{name}") for name in names]
-        return self.spark.read.schema(schema).parquet(*folders)
+def _folders(entry: dict, kind: str) -> list[str]:
+    return [name for layers in entry["parts"].values() for layer in layers for name in layer[kind]]

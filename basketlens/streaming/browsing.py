@@ -24,13 +24,13 @@ def browse_sessions(shop: Shop, store: Store) -> StreamJob:
         pieces = materialize(visit_pieces(events))
         earliest = pieces.groupBy("user_id").agg(expr("min(started_at) AS earliest"))
         reopened = (
-            store.read_or_empty("sessions", like=pieces)
+            store.read_or_empty("sessions", like=pieces, near=pieces)
             .join(earliest, "user_id")
             .where(f"ended_at + {PAUSE} >= earliest")
             .drop("earliest")
         )
         visits = join_visits(pieces.unionByName(reopened))
-        return {"sessions": Upsert(visits, ["user_id", "started_at"], delete=reopened)}
+        return {"sessions": Upsert(visits, ["user_id", "started_at"], reopened, by=["user_id"])}
 
     return StreamJob(store, shop.stream("shop_events"), merge, lambda: store.read("sessions"))
 
@@ -107,15 +107,16 @@ def abandoned_carts(shop: Shop, store: Store) -> StreamJob:
         events = events.where(IS_TRACEABLE)
         adds = events.where("event = 'addtocart'").selectExpr(*USER_PRODUCT, "ts AS added_at")
         payments = events.where("event = 'transaction'").select(*USER_PRODUCT, "ts")
-        earlier = store.read_or_empty("payments", like=payments).join(adds, USER_PRODUCT, "semi")
-        unpaid = judged(adds.distinct(), payments.unionByName(earlier)).where("NOT followed")
-        waiting = store.read_or_empty("unpaid_adds", like=adds).join(payments, USER_PRODUCT, "semi")
-        settled = judged(waiting, payments).where("followed")
+        earlier = store.read_or_empty("payments", like=payments, near=adds)
+        known = payments.unionByName(earlier.join(adds, USER_PRODUCT, "semi"))
+        unpaid = judged(adds.distinct(), known).where("NOT followed")
+        waiting = store.read_or_empty("unpaid_adds", like=adds, near=payments)
+        settled = judged(waiting.join(payments, USER_PRODUCT, "semi"), payments).where("followed")
         times = events.select("ts")
         clock = times.union(store.read_or_empty("clock", like=times)).selectExpr("max(ts) AS ts")
         return {
-            "unpaid_adds": Upsert(unpaid.select(*key), key, delete=settled),
-            "payments": Append(payments),
+            "unpaid_adds": Upsert(unpaid.select(*key), key, delete=settled, by=USER_PRODUCT),
+            "payments": Append(payments, by=USER_PRODUCT),
             "clock": Replace(clock),
         }
 

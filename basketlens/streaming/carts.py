@@ -18,7 +18,8 @@ def current_cart_lists(shop: Shop, store: Store) -> StreamJob:
     """Keep every product's cart list current as order lines arrive.
 
     A purchase can move its product in every list that could hold it. Those lists are made anew and
-    replace the stored ones whole, which also removes the entries that dropped out.
+    replace the stored ones whole, which also removes the entries that dropped out. A list depends
+    on one category alone, so the edges are stored by category.
     """
     belongs_to = ShopGraph(shop).belongs_to
     key = ["category_id", *USER_PRODUCT]
@@ -26,13 +27,10 @@ def current_cart_lists(shop: Shop, store: Store) -> StreamJob:
     def merge(lines: DataFrame) -> Changes:
         counts = count_purchases(combine(shop.orders, lines)).join(belongs_to, "product_id")
         added = materialize(counts.select(*key, "total_order"))
-        upsert = accumulate(store, "purchases", added, key, total_order="sum")
-        if "purchases" in store:
-            upsert = Upsert(materialize(upsert.rows), key)
-            edges = upsert.applied_to(store.read("purchases"))
-            lists = cart_lists_from(edges, materialize(seeds_beside(edges, added)))
-        else:
-            lists = cart_lists_from(added)
+        totals = accumulate(store, "purchases", added, key, total_order="sum").rows
+        upsert = Upsert(materialize(totals), key, by=["category_id"])
+        edges = upsert.applied_to(store.read_or_empty("purchases", like=added, near=added))
+        lists = cart_lists_from(edges, materialize(seeds_beside(edges, added)))
         return {"purchases": upsert, "cart_lists": Upsert(lists, ["seed_product_id"])}
 
     return StreamJob(store, shop.stream("order_products"), merge, lambda: store.read("cart_lists"))

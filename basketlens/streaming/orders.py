@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from basketlens.graph.counts import USER_PRODUCT, combine, count_purchases
 from basketlens.operators.merging import accumulate
 from basketlens.operators.parallel import union_all
+from basketlens.sources.scratch import materialize
 from basketlens.sources.shop import Shop
-from basketlens.sources.store import Append, Changes, Replace, Store
+from basketlens.sources.store import Append, Changes, Store, Upsert
 from basketlens.streaming.runner import StreamJob
 
 
@@ -29,15 +30,18 @@ def purchase_counts(shop: Shop, store: Store) -> StreamJob:
         new_lines = batch.where(
             "NOT is_order AND order_id IS NOT NULL AND product_id IS NOT NULL"
         ).select(*line_stream.columns)
-        lines = new_lines.union(store.read_or_empty("waiting_lines", like=new_lines))
-        earlier = store.read_or_empty("orders", like=new_orders).join(lines, "order_id", "semi")
-        orders = new_orders.union(earlier)
+        arrived = materialize(batch.select("order_id").dropna().distinct())
+        waiting = store.read_or_empty("waiting_lines", like=new_lines, near=arrived)
+        reopened = waiting.join(arrived, "order_id", "semi")
+        earlier = store.read_or_empty("orders", like=new_orders, near=arrived)
+        lines = new_lines.unionByName(reopened)
+        orders = new_orders.unionByName(earlier.join(arrived, "order_id", "semi"))
         added = count_purchases(combine(orders, lines), dated=True)
         functions = {"total_order": "sum", "reorder_count": "sum", "last_ordered_at": "max"}
         totals = accumulate(store, "purchase_counts", added, USER_PRODUCT, **functions)
         return {
-            "orders": Append(new_orders),
-            "waiting_lines": Replace(lines.join(orders, "order_id", "anti")),
+            "orders": Append(new_orders, by=["order_id"]),
+            "waiting_lines": Upsert(lines.join(orders, "order_id", "anti"), ["order_id"], reopened),
             "purchase_counts": totals,
         }
 

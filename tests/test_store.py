@@ -7,8 +7,15 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from basketlens.operators.merging import accumulate
 from basketlens.sources import store as store_module
-from basketlens.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from basketlens.sources.scratch import (
+    materialize,
+    materialize_alone,
+    release,
+    scratch_folder,
+    short_lived_scratch,
+)
 from basketlens.sources.store import Append, Replace, Store, Upsert
 from tests.support import assert_rows, frame
 
@@ -54,7 +61,27 @@ def test_a_second_writer_is_refused(spark, store, rows):
     assert_rows(Store(spark, store.root).read("t"), [(1, "first")])
 
 
-def test_many_upserts_are_folded_into_one_folder(store, rows, monkeypatch):
+def test_a_small_batch_reads_and_rewrites_only_its_part(spark, store, monkeypatch, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "16")
+    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+
+    def add(keys: int) -> set[str]:
+        fresh = spark.range(keys).selectExpr("id", "1L AS seen")
+        upsert = accumulate(store, "t", fresh, ["id"], seen="sum")
+        store.commit({"t": upsert})
+        return set(upsert.rows.inputFiles())
+
+    add(5000)
+    files = set(store.read("t").inputFiles())
+    read = set().union(*(add(1) for _ in range(4)))
+    assert len(files) == 16 and len(read & files) == 1
+    assert len(files - set(store.read("t").inputFiles())) == 1
+    assert sum("/1-" in folder.removeprefix(store.root) for folder in store.unused_folders()) == 1
+    assert_rows(store.read("t"), [(0, 5), *((key, 1) for key in range(1, 5000))])
+
+
+def test_many_upserts_are_folded_into_one_folder(store, rows, monkeypatch, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "1")
     monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
     for step in range(4):
         store.commit({"t": Upsert(rows((step % 3, str(step))), ["key"])})
@@ -89,3 +116,21 @@ def test_a_step_releases_only_its_own_scratch_space(spark):
         materialize(spark.range(3))
         assert any(step.iterdir())
     assert not step.exists() and lasting.count() == 3
+
+
+def test_only_scratch_tables_can_be_released(spark, store):
+    table = materialize_alone(spark, lambda: materialize(spark.range(3)).where("id > 0"))
+    folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+    assert table.count() == 2
+    release(table)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        release(store.publish("t", spark.range(1)))
+
+
+def test_a_relation_without_line_breaks_is_read_in_splits(spark, store, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "2000")
+    relation = spark.range(1000, numPartitions=1).selectExpr("id", "'a,b' AS text")
+    store.commit({"t": Replace(relation, csv=True)})
+    read = store.read("t").where("text = 'a,b'")
+    assert read.count() == 1000 and read.selectExpr("spark_partition_id()").distinct().count() > 1
