@@ -28,6 +28,12 @@ class Folder:
         matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        paths = (status.getPath().toString().split("/") for status in matches or ())
+        return ["/".join(path[-len(pattern.split("/")) :]) for path in paths]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -37,15 +43,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all. An existing file is never replaced."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._child(name)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file that was just written its final name. An existing file is never replaced."""
+        target = self._child(new_name)
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder with a new name, which is removed when this application ends."""
