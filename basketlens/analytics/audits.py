@@ -5,6 +5,7 @@ from pyspark.sql.functions import expr
 
 from basketlens.functions.events import IS_INTERACTION, IS_TRACEABLE
 from basketlens.graph.counts import HISTORY, USER_PRODUCT
+from basketlens.operators.timelines import nearest_within_a_day
 from basketlens.sources.scratch import materialize
 
 _LINE_OUTCOME = f"""CASE
@@ -105,3 +106,23 @@ def event_log_audit(events: DataFrame) -> DataFrame:
     return days.join(originals, "log_day", "left").selectExpr(
         *days.columns, "row_count - coalesce(count, 0) AS resent_rows"
     )
+
+
+def trace_transactions(events: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each distinct transaction with the nearest order within a day that holds its product.
+
+    Without one, the `outcome` is 'no_line' if the user did order within a day, else 'no_order'.
+    """
+    payments = events.where("event = 'transaction'").selectExpr(*USER_PRODUCT, "ts AS paid_at")
+    placed = orders.where("user_id IS NOT NULL AND ordered_at IS NOT NULL").selectExpr(
+        "order_id", "user_id", "ordered_at AS ts", "struct(order_id, eval_set) AS value"
+    )
+    ordered = placed.join(lines.select("order_id", "product_id").dropna().distinct(), "order_id")
+    distinct = payments.dropna().distinct()
+    traced = nearest_within_a_day(distinct, "paid_at", placed, ["user_id"], "nearby")
+    return nearest_within_a_day(traced, "paid_at", ordered, USER_PRODUCT, "hit").selectExpr(
+        *payments.columns,
+        "if(hit IS NOT NULL, 'matched', if(nearby IS NULL, 'no_order', 'no_line')) AS outcome",
+        "hit.order_id",
+        "hit.eval_set",
+    )

@@ -15,6 +15,7 @@ from basketlens.jobs import (
     end_to_end,
     purchase_merge,
     quarantine,
+    refresh,
     relations,
     serving,
     similarity,
@@ -85,9 +86,12 @@ JOBS = {
     "upsert-interactions": edges.upsert_interactions,
     "merge-purchases": purchase_merge.merge_purchases,
     "refresh-links": similarity.refresh_links,
+    "refresh-graph": refresh.refresh_graph,
+    "refresh-landing": refresh.refresh_landing,
     "serve": serving.serve_requests,
     "publish-lists": serving.publish_lists,
     "landing": serving.look_up_landing,
+    "page": serving.look_up_page,
     "delivery-to-landing": end_to_end.delivery_to_landing,
     "delivery-to-answers": end_to_end.delivery_to_answers,
     "stream": run_stream,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from basketlens.functions.times import DAY, days_between, slot_of
+from basketlens.operators.parallel import union_all
 
 
 def followed_within_a_day(
@@ -37,6 +38,44 @@ def followed_within_a_day(
     )
 
 
+def nearest_within_a_day(
+    rows: DataFrame, time: str, events: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add as `name` the `value` of the event with the same keys whose `ts` is nearest, or null.
+
+    It must be at most 24 hours away, and of equally near ones the least value wins. Beside a day's
+    own events, only the last of the day before and the first of the day after can be nearest.
+    """
+    moments = (
+        events.groupBy(*keys, expr(f"{slot_of('ts', DAY)} AS day"), "ts")
+        .agg(expr("min(value) AS value"))
+        .selectExpr(*keys, "day", "struct(ts, value) AS event")
+    )
+    margins = (
+        moments.groupBy(*keys, "day")
+        .agg(expr("min(event) AS opening"), expr("max(event) AS closing"))
+        .selectExpr(*keys, "stack(2, day - 1, opening, day + 1, closing) AS (day, event)")
+    )
+    timeline = union_all(
+        [
+            rows.selectExpr("*", f"{slot_of(time, DAY)} AS day", f"{time} AS moment"),
+            moments.union(margins).selectExpr("*", "event.ts AS moment"),
+        ]
+    )
+
+    def neighbour(direction: str) -> str:
+        order = f"moment {direction}, event IS NULL ROWS UNBOUNDED PRECEDING"
+        return f"last(event, true) OVER (PARTITION BY {', '.join(keys)}, day ORDER BY {order})"
+
+    offers = "transform(sides, side -> struct(abs(side.ts - moment) AS gap, side.value AS value))"
+    nearest = f"array_min(filter({offers}, offer -> offer.gap <= INTERVAL 24 HOURS)).value"
+    return (
+        timeline.selectExpr("*", f"array({neighbour('ASC')}, {neighbour('DESC')}) AS sides")
+        .where("event IS NULL")
+        .selectExpr(*rows.columns, f"{nearest} AS {name}")
+    )
+
+
 def totals_before(
     rows: DataFrame, keys: Sequence[str], amounts: Collection[str], prefix: str, wanted: str
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from basketlens.graph.counts import (
     count_purchases,
 )
 from basketlens.graph.model import ShopGraph, with_category_names
-from basketlens.jobs import catalog, edges, end_to_end, relations, serving, similarity
+from basketlens.jobs import catalog, edges, end_to_end, refresh, relations, serving, similarity
 from basketlens.jobs.purchase_merge import merge_purchases
 from basketlens.jobs.quarantine import validate_lines
 from basketlens.operators.parallel import spread
@@ -167,6 +167,29 @@ def similar_customers_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.refresh_links(spark, store.root).read("similarity_changes")
 
 
+def graph_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four kinds of edges of the history's graph after applying the whole delivery to it."""
+    built = end_to_end.build_graph(spark, data_dir, scratch_folder(spark))
+    delivery = _restored(spark, data_dir, *feeds.ALL)
+    return end_to_end.all_edges(refresh.refresh_graph(spark, delivery.root, built.root))
+
+
+def landing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing list entry with its score and rank before and after the delivered orders."""
+    graph = shop_graph(spark, data_dir)
+    before = _stored(graph, "products", "purchases")
+    before.commit(serving.landing_table(graph.purchases, graph.products))
+    delivery = _restored(spark, data_dir, feeds.ORDERS, feeds.ORDER_LINES)
+    after = refresh.refresh_landing(spark, delivery.root, before.root)
+    old, new = (
+        store.read("landing_lists").selectExpr(
+            *USER_PRODUCT, f"score AS {age}_score", f"rank AS {age}_rank"
+        )
+        for age, store in (("old", before), ("new", after))
+    )
+    return old.join(new, USER_PRODUCT, "full")
+
+
 def _restored(spark: SparkSession, data_dir: str, *wanted: feeds.Feed) -> Delivery:
     shop, delivery = Shop(spark, data_dir), Delivery(spark, scratch_folder(spark))
     concurrently(

@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter only on large tables."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from basketlens.graph.counts import combine, count_purchases
 from basketlens.plans import graph, recommend
 from basketlens.plans.context import shop_graph
 from basketlens.recommend.product_pages import cart_lists
+from basketlens.sources import scratch
 from basketlens.sources.shop import Shop
 from tests.support import assert_matches_sql
 
@@ -33,12 +35,25 @@ def test_top_lists_are_cut_before_their_shuffle(spark, odd_shop, plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [graph.similar_customers, recommend.landing_explanations, recommend.cart_recommendations],
+    [
+        graph.similar_customers,
+        graph.purchase_graph_core,
+        recommend.landing_explanations,
+        recommend.cart_recommendations,
+        recommend.view_lists_per_interaction,
+    ],
 )
-def test_nothing_depends_on_a_broadcast(spark, odd_shop, plan_of, set_conf, query):
+def test_no_step_needs_broadcast_or_python(spark, odd_shop, plan_of, set_conf, monkeypatch, query):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    plans, write = [], scratch._write
+
+    def recorded(rows: DataFrame, folder: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write", recorded)
     result = query(spark, odd_shop)
-    plan = plan_of(result)
-    assert "Broadcast" not in plan and "Cartesian" not in plan
+    steps = "".join([*plans, plan_of(result)])
+    assert not [word for word in ("Broadcast", "Cartesian", "Arrow", "Python") if word in steps]
     assert_matches_sql(result, query, odd_shop)

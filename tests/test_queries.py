@@ -1,6 +1,7 @@
 """Every exact query against its statement in plain SQL, and every query on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,8 @@ from tests.support import assert_rows, run_sql
 
 QUERIES = named_queries()
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
+_PINNED = Path(__file__).with_name("query_columns.txt").read_text().splitlines()
+COLUMNS = dict(line.split(": ") for line in _PINNED)
 WHOLE_JOBS = ["graph_build_job", "serve_requests_job", "csv_quarantine"]
 
 
@@ -38,6 +41,7 @@ def test_rows_match_plain_sql(runs, shops, shop, name):
 
 
 @pytest.mark.parametrize("shop, name", [("empty", name) for name in QUERIES])
-def test_no_input_gives_no_rows(runs, shop, name):
-    expected = [(0, 0, None, None, None, None)] if name == "similar_stats" else []
-    assert_rows(runs[shop, name].result(), expected)
+def test_no_input_gives_no_rows_of_the_usual_columns(runs, shop, name):
+    result = runs[shop, name].result()
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+    assert_rows(result, [(0, 0, None, None, None, None)] if name == "similar_stats" else [])
