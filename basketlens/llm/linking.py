@@ -1,8 +1,11 @@
-"""Linking the near members of candidate buckets, however large a bucket is.
+"""Connecting the near members of candidate buckets, however large a bucket is.
 
-A bucket is cut into slices, and every two slices meet in one tile, so no task holds more than a
-tile of it. A tile returns a spanning forest instead of pairs: at most one link per member, and
-members that are already connected are not compared.
+No task holds more than a tile of a bucket. A tile returns a spanning forest instead of pairs, at
+most one link per member, and members that are already connected are not compared.
+
+A large bucket is mostly one family of near copies. Comparing within random slices of it connects
+that family in linear work. To miss no link, only the members left outside the bucket's largest
+component are then compared with all the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,8 +13,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
+from basketlens.operators.components import connected_components
 from basketlens.operators.parallel import spread
+from basketlens.sources.scratch import materialize, materialize_and_measure
 
 # Tells which rows at the first positions are near the rows at the second ones.
 NearTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -19,32 +25,69 @@ NearTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 SLICE_ROWS = 512
 
 
-def tiles(members: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Turn rows of `bucket` and `id` into rows of `tile` and `id`. Lone members are left out."""
+def near_components(
+    members: DataFrame,
+    with_values: Callable[[DataFrame], DataFrame],
+    test_for: Callable[[pa.Array], NearTest],
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """A `root` for each `id` that is near another of the same `bucket`, equal along any chain.
+
+    `with_values` adds to rows the `value` of their `id`, and `test_for` is given some of those.
+    """
     shared = members.groupBy("bucket").count().where("count > 1")
-    slices = f"ceil(count / {slice_rows:d})"
-    return (
-        members.join(shared, "bucket")
-        .selectExpr(
-            "bucket",
-            "id",
-            f"pmod(xxhash64(id), {slices}) AS own",
-            f"explode(sequence(0L, {slices} - 1)) AS other",
+    sized, found = materialize_and_measure(
+        members.join(shared, "bucket"), sliced=f"count_if(count > {slice_rows:d})"
+    )
+    links = _spanning_links(with_values(_slices(sized, slice_rows)), test_for)
+    roots = materialize(connected_components(links))
+    if not found["sliced"]:
+        return roots
+    rooted = sized.where(f"count > {slice_rows:d}").join(roots, "id", "left")
+    rooted = materialize(rooted.selectExpr("bucket", "id", "coalesce(root, id) AS root"))
+    tiled = with_values(_tiles(rooted, slice_rows)).selectExpr("tile", "root AS id", "value")
+    merged = connected_components(_spanning_links(tiled, test_for)).selectExpr(
+        "id AS root", "root AS merged"
+    )
+    moved = roots.join(merged, "root", "left").selectExpr("id", "coalesce(merged, root) AS root")
+    return materialize(moved.union(merged).distinct())
+
+
+def _slices(sized: DataFrame, slice_rows: int) -> DataFrame:
+    """A small bucket as one `tile`. A large one is sliced in two ways, so that slices overlap."""
+    ways = f"explode(sequence(0, CAST(count > {slice_rows:d} AS INT))) AS way"
+    number = f"pmod(xxhash64(bucket, way, id), ceil(count / {slice_rows:d}))"
+    return sized.selectExpr("*", ways).selectExpr(f"xxhash64(bucket, way, {number}) AS tile", "id")
+
+
+def _tiles(rooted: DataFrame, slice_rows: int) -> DataFrame:
+    """A `tile` for each slice of a bucket's outsiders with each slice of the bucket."""
+    buckets = (
+        rooted.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            expr("max_by(root, struct(count, root)) AS largest"),
+            expr(f"ceil(max(count) / {slice_rows:d}) AS inside"),
+            expr(f"ceil((sum(count) - max(count)) / {slice_rows:d}) AS outside"),
         )
-        .selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) AS tile", "id")
+    )
+    own = "if(root = largest, outside + pmod(xxhash64(id), inside), pmod(xxhash64(id), outside))"
+    others = "sequence(0L, outside - 1 + if(root = largest, 0, inside))"
+    return (
+        rooted.join(buckets.where("outside > 0"), "bucket")
+        .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
+        .selectExpr("xxhash64(bucket, sort_array(array(own, other))) AS tile", "id", "root")
     )
 
 
-def spanning_links(tiled: DataFrame, test_for: Callable[[pa.Array], NearTest]) -> DataFrame:
-    """Links of `id` and `other_id` that connect all that the near pairs within each `tile` do.
-
-    `test_for` is given the `value` column of some whole tiles.
-    """
+def _spanning_links(tiled: DataFrame, test_for: Callable[[pa.Array], NearTest]) -> DataFrame:
+    """Links of `id` and `other_id` that connect all that the near pairs within each `tile` do."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             ids = batch["id"].to_numpy()
-            roots = ids[_roots(batch["tile"].to_numpy(), test_for(batch["value"]))]
+            roots = ids[_roots(batch["tile"].to_numpy(), ids, test_for(batch["value"]))]
             yield pa.record_batch({"id": roots[roots != ids], "other_id": ids[roots != ids]})
 
     in_order = spread(tiled, "tile").sortWithinPartitions("tile", "id")
@@ -62,11 +105,11 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _roots(tile: np.ndarray, is_near: NearTest) -> np.ndarray:
+def _roots(tile: np.ndarray, ids: np.ndarray, is_near: NearTest) -> np.ndarray:
     """The first row that each row is connected to. All tiles are swept at once, gap by gap."""
-    root = np.arange(len(tile))
-    rows_after = np.searchsorted(tile, tile, side="right") - root - 1
-    left = root.copy()
+    left = np.arange(len(tile))
+    root = np.maximum.accumulate(np.where(ids != np.roll(ids, 1), left, 0))
+    rows_after = np.searchsorted(tile, tile, side="right") - left - 1
     for gap in range(1, rows_after.max(initial=0) + 1):
         left = left[rows_after[left] >= gap]
         apart = left[root[left] != root[left + gap]]

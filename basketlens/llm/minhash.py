@@ -19,9 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, broadcast, expr
 
-from basketlens.llm.linking import SLICE_ROWS, NearTest, spanning_links, tiles
+from basketlens.llm.linking import SLICE_ROWS, NearTest, near_components
 from basketlens.llm.texts import shingle_hashes, utf8_bytes
-from basketlens.operators.components import connected_components
 from basketlens.operators.parallel import salted_lookup
 from basketlens.sources.scratch import materialize, materialize_alone
 
@@ -105,11 +104,15 @@ def duplicate_classes(
             .groupBy("digest")
             .agg(expr("min(doc_id) AS id"), expr("any_value(value) AS value"))
         )
-        banded = tiles(_bands(originals), slice_rows).join(originals.drop("digest"), "id")
-        neighbours = materialize(connected_components(spanning_links(banded, may_reach)))
-        texts = _probably_among(docs.selectExpr("doc_id AS id", "text AS value"), neighbours)
-        tiled = tiles(neighbours.withColumnRenamed("root", "bucket"), slice_rows).join(texts, "id")
-        roots = materialize(connected_components(spanning_links(tiled, reaches)))
+        signatures = originals.drop("digest")
+        neighbours = near_components(
+            _bands(signatures), lambda rows: rows.join(signatures, "id"), may_reach, slice_rows
+        ).withColumnRenamed("root", "bucket")
+        texts = docs.selectExpr("doc_id AS id", "text AS value")
+        fetched = materialize(_probably_among(texts, neighbours))
+        roots = near_components(
+            neighbours, lambda rows: rows.join(fetched, "id"), reaches, slice_rows
+        )
         names = roots.groupBy("root").agg(expr("min(id) AS lowest"))
         classes = originals.join(roots.join(names, "root"), "id", "left").selectExpr(
             "digest", "coalesce(lowest, id) AS class_id"

@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf, expr
 
-from basketlens.llm.linking import SLICE_ROWS, NearTest, spanning_links, tiles
+from basketlens.llm.linking import SLICE_ROWS, NearTest, near_components
 from basketlens.llm.texts import shingle_hashes, utf8_bytes
-from basketlens.operators.components import connected_components
 from basketlens.operators.parallel import salted_lookup
 from basketlens.sources.scratch import materialize, materialize_and_measure
 
@@ -65,8 +64,9 @@ def components(
         bits = values.to_numpy().view(np.uint64)
         return lambda left, right: np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
 
-    tiled = tiles(buckets, slice_rows).selectExpr("*", "id AS value")
-    roots = connected_components(spanning_links(tiled, within_distance))
+    roots = near_components(
+        buckets, lambda rows: rows.selectExpr("*", "id AS value"), within_distance, slice_rows
+    )
     rooted = materialize(
         nodes.join(roots, "id", "left").selectExpr(
             "id AS fingerprint", "lowest", "coalesce(root, id) AS root"

@@ -4,8 +4,7 @@ import re
 import pytest
 import xxhash
 
-from basketlens.llm import simhash
-from basketlens.llm.linking import tiles
+from basketlens.llm import linking, simhash
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lowest_reachable, prose
 from tests.support import assert_rows, frame, rows_of
 
@@ -54,10 +53,25 @@ def test_close_fingerprints_share_a_bucket_at_every_size(prints):
     assert prints / 2 ** min((mask % 2**64).bit_count() for mask in masks) < 10
 
 
-def test_a_hot_bucket_is_cut_into_small_tiles(spark):
-    members = spark.range(600).selectExpr("1L AS bucket", "id")
-    sizes = [size for _, size in rows_of(tiles(members, slice_rows=50).groupBy("tile").count())]
-    assert len(sizes) == 12 * 13 / 2 and max(sizes) < 150
+def test_a_huge_family_costs_linear_work_and_loses_no_outsider(spark, monkeypatch):
+    sizes, link = [], linking._spanning_links
+
+    def counted(tiled, test_for):
+        sizes.extend(size for _, size in rows_of(tiled.groupBy("tile").count()))
+        return link(tiled, test_for)
+
+    def near(values):
+        """All positive ids are near each other, and a negative one only to its opposite."""
+        ids = values.to_numpy()
+        return lambda a, b: (ids[a] > 0) & (ids[b] > 0) | (ids[a] == -ids[b])
+
+    monkeypatch.setattr(linking, "_spanning_links", counted)
+    members = spark.range(-9, 10_000).selectExpr("1L AS bucket", "id")
+    roots = linking.near_components(
+        members, lambda rows: rows.withColumn("value", rows.id), near, slice_rows=50
+    )
+    assert rows_of(roots.groupBy("root").count().drop("root")) == [(10_008,)]
+    assert max(sizes) < 100 and sum(sizes) < 4 * 10_000
 
 
 def test_one_document_of_each_group_stays(spark):
