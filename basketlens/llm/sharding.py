@@ -21,6 +21,8 @@ from basketlens.sources.scratch import materialize, materialize_and_measure
 
 POOL_ITEMS = 16_384
 
+_BYTES = "CAST(coalesce(text, '') AS BINARY)"
+
 # A total size, and the items that make it up.
 Part = tuple[int, list[int]]
 
@@ -34,7 +36,7 @@ def shard(docs: DataFrame, shards: int, pool_items: int = POOL_ITEMS) -> DataFra
     if shards < 1:
         raise ValueError(f"documents need at least one shard, not {shards}")
     sized = materialize(
-        docs.selectExpr("doc_id", "CAST(coalesce(text, '') AS BINARY) AS bytes").selectExpr(
+        docs.selectExpr("doc_id", f"{_BYTES} AS bytes").selectExpr(
             "doc_id",
             "length(bytes) + 1L AS size",
             "crc32(bytes) AS text_crc32",
@@ -49,6 +51,19 @@ def shard(docs: DataFrame, shards: int, pool_items: int = POOL_ITEMS) -> DataFra
     )
 
 
+def write_shards(docs: DataFrame, placed: DataFrame, folder: str) -> None:
+    """Write `doc_id`, `slot` and `text` to new folders `shard=<n>`, in the order of their slots.
+
+    `placed` is what `shard` returned for `docs`. A shard is many files, so many tasks write it.
+    """
+    key = "struct(doc_id, text_crc32) AS document"
+    texts = docs.selectExpr("doc_id", "text", f"crc32({_BYTES}) AS text_crc32")
+    distinct = texts.groupBy(expr(key)).agg(expr("max(text) AS text"))
+    rows = placed.selectExpr("*", key).join(distinct, "document")
+    in_order = rows.select("doc_id", "shard", "slot", "text").orderBy("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(str(folder))
+
+
 def balance(items: DataFrame, shards: int, pool_items: int = POOL_ITEMS) -> DataFrame:
     """A `shard` for each distinct BIGINT `item`, so that the shards' total `size` is near equal."""
     items, total = materialize_and_measure(items, items="count(*)")

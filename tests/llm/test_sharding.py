@@ -53,5 +53,14 @@ def test_equal_texts_share_a_shard_and_slots_have_no_gap(spark):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def test_written_shards_give_back_every_row(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (3, "another"), (None, "no id")]
+    docs = documents(spark, rows)
+    sharding.write_shards(docs, sharding.shard(docs, 3), tmp_path / "shards")
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert Counter(rows_of(written.select("doc_id", "text"))) == Counter(rows)
+    assert len(list((tmp_path / "shards").glob("shard=*"))) == 3
+
+
 def test_no_documents_give_no_rows(spark):
     assert sharding.shard(documents(spark, []), 8).count() == 0
