@@ -28,7 +28,7 @@ def copurchase_neighbours(
     theirs = ordinary.selectExpr("product_id", "user_id AS other_id", "total_order AS weight")
     met = spread_join(ordinary.select("user_id", "product_id"), theirs, ["product_id"])
     if has_hubs:
-        met = met.unionByName(_hub_neighbours(profiles, k), allowMissingColumns=True)
+        met = met.unionByName(_hub_neighbours(profiles, k, hub_size), allowMissingColumns=True)
     neighbours = (
         met.where("user_id <> other_id")
         .groupBy("user_id", "other_id")
@@ -45,10 +45,10 @@ def copurchase_neighbours(
     return top_per_group(neighbours, "user_id", "weight DESC, other_id", k)
 
 
-def _hub_neighbours(profiles: DataFrame, k: int) -> DataFrame:
+def _hub_neighbours(profiles: DataFrame, k: int, hub_size: int) -> DataFrame:
     holders = profiles.where("size(hubs) > 0")
     offerers = materialize(top_per_group(holders, "held", "id", k + 1).drop("rank"))
-    groups = HubGroups.grow(holders.selectExpr("*", "1 AS needs"), offerers)
+    groups = HubGroups.grow(holders.selectExpr("*", "1 AS needs"), offerers, hub_size)
     pairs = groups.candidates(f"{_purchases_of('other.held', 'combo')} DESC, other.id", k + 1)
     return pairs.selectExpr("own.id AS user_id", "other.id AS other_id")
 
