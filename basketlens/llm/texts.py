@@ -33,4 +33,6 @@ def in_portions(texts: pa.Array, portion_bytes: int) -> Iterator[pa.Array]:
     """Consecutive whole texts of about `portion_bytes` together, to bound a task's work space."""
     portion = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // portion_bytes
     cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(texts)]
-    return (texts[start:end] for start, end in pairwise(cuts))
+    for start, end in pairwise(cuts):
+        yield texts[start:end]
+        pa.default_memory_pool().release_unused()

@@ -3,6 +3,7 @@
 import os
 from array import array
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     Only a document of over `max_length` ids is cut, so that all but its first piece are full. A
     null or empty text is `end_id` alone. The tokenizer's file is read here and sent to the tasks.
     """
-    loaded = Tokenizer.from_file(str(tokenizer_file))
-    loaded.no_truncation()
-    loaded.no_padding()
-    definition, widths = loaded.to_str(), _token_widths(loaded)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core. More threads would only each keep a cache of their own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        widths = _token_widths(tokenizer)
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts in in_portions(pc.fill_null(batch["text"], ""), _PORTION_BYTES):

@@ -69,6 +69,8 @@ def fit(
     sample = _sample(docs, labels, examples_per_label, bytes_per_label)
     toxic = sample["toxic"].to_numpy().astype(np.float64)
     by_text, by_word = subword_bags(sample["text"].combine_chunks())
+    del sample
+    pa.default_memory_pool().release_unused()
     counts = np.stack([by_word.totals(by_text.totals(rows)) for rows in (1 - toxic, toxic)])
     known = counts.sum(axis=0) >= _MIN_COUNT
     model = ToxicityModel(
