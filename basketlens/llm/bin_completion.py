@@ -5,6 +5,7 @@ largest item left. It tries only fillings that no other dominates, fullest first
 once the waste so far rules out a packing with fewer bins than the incumbent.
 """
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -79,6 +80,8 @@ class _Search:
         lengths = [room] if self.stock[room] else list(filter(self.stock.get, range(1, room + 1)))
         sums = self._sums(lengths, room)
         for waste in range(1 if self.stock[room] else room + 1):
+            if not self._may_improve(wasted + waste):
+                break
             for others in self._subsets(lengths, sums, len(lengths), room - waste, wasted + waste):
                 if not self._dominated(others, waste):
                     yield [largest, *others], wasted + waste
@@ -105,10 +108,12 @@ class _Search:
         if not target and self._may_improve(wasted):
             yield []
         while target and sums[usable] >> target & 1 and self._may_improve(wasted):
-            usable -= 1
+            usable = bisect_right(lengths, target, hi=usable) - 1
             length = lengths[usable]
             for count in range(min(self.stock[length], target // length), 0, -1):
                 self.steps -= 1
+                if not sums[usable] >> (target - count * length) & 1:
+                    continue
                 self._take(length, count)
                 for rest in self._subsets(lengths, sums, usable, target - count * length, wasted):
                     yield [length] * count + rest
