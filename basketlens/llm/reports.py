@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.llm import (
     credentials,
+    minhash,
     personal_data,
     personal_patterns,
     quality,
@@ -28,6 +29,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, by the Jaccard score of five-word shingles."""
+    return minhash.duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main statistics, whether it is kept, and the learned rule against it."""
     measured = materialize(quality.statistics(read_table(spark, data_dir, "documents")))
