@@ -75,7 +75,8 @@ def landing_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing lists from short heads of the shared lists; nine in ten places are proven right."""
     purchases = shop_graph(spark, data_dir).purchases
-    lists = landing.landing_lists(purchases, recall=0.9, head_length=40)
+    # Slightly longer first heads usually prove enough places to spare the far longer second ones.
+    lists = landing.landing_lists(purchases, recall=0.9, head_length=56)
     return lists.select("user_id", "product_id", "rank")
 
 
