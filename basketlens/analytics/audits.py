@@ -5,6 +5,7 @@ from pyspark.sql.functions import expr
 
 from basketlens.functions.events import IS_INTERACTION, IS_TRACEABLE
 from basketlens.graph.counts import HISTORY, USER_PRODUCT
+from basketlens.operators.parallel import splittable
 from basketlens.operators.timelines import nearest_within_a_day
 from basketlens.sources.scratch import materialize
 
@@ -69,7 +70,7 @@ def wrong_reorder_flags(orders: DataFrame, lines: DataFrame) -> DataFrame:
         expr("min(struct(ordered_at, order_id)).order_id AS first_order_id")
     )
     return (
-        entries.join(firsts, USER_PRODUCT)
+        entries.join(splittable(firsts), USER_PRODUCT)
         .selectExpr(
             "order_id",
             "product_id",

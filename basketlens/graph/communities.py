@@ -6,6 +6,7 @@ from pyspark.sql.functions import expr
 from basketlens.graph.similarity import basket_overlaps
 from basketlens.operators.components import both_directions, connected_components
 from basketlens.operators.overlap import JACCARD
+from basketlens.operators.parallel import splittable
 from basketlens.sources.scratch import materialize
 
 # Keeps the plan of label spreading short enough to optimise quickly.
@@ -27,7 +28,7 @@ def similarity_components(purchases: DataFrame, cutoff: float = 0.25) -> DataFra
     components = members.groupBy("root").agg(
         expr("min(user_id) AS component_id"), expr("count(*) AS component_size")
     )
-    return members.join(components, "root").drop("root")
+    return members.join(splittable(components), "root").drop("root")
 
 
 def taste_communities(similar: DataFrame, customers: DataFrame, steps: int = 10) -> DataFrame:
@@ -42,7 +43,7 @@ def taste_communities(similar: DataFrame, customers: DataFrame, steps: int = 10)
     labels = customers.selectExpr("user_id AS other_id", "user_id AS label")
     for step in range(1, steps + 1):
         labels = (
-            voters.join(labels, "other_id")
+            voters.join(splittable(labels), "other_id")
             .groupBy("id", "label")
             .count()
             .groupBy(expr("id AS other_id"))
@@ -50,6 +51,6 @@ def taste_communities(similar: DataFrame, customers: DataFrame, steps: int = 10)
         )
         if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
             labels = materialize(labels)
-    return labels.join(labels.groupBy("label").count(), "label").selectExpr(
+    return labels.join(splittable(labels.groupBy("label").count()), "label").selectExpr(
         "other_id AS user_id", "label AS community_id", "count AS community_size"
     )

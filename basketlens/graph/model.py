@@ -13,6 +13,7 @@ from pyspark.sql.functions import expr
 
 from basketlens.functions.events import INTERACTION_EVENTS, IS_INTERACTION
 from basketlens.graph.counts import HELD_OUT, USER_PRODUCT, combine, count_purchases
+from basketlens.operators.parallel import splittable
 from basketlens.sources.scratch import materialize
 from basketlens.sources.shop import Shop
 from basketlens.sources.store import Store
@@ -40,7 +41,7 @@ def with_category_names(products: DataFrame, aisles: DataFrame) -> DataFrame:
 
 
 def customers_of(purchases: DataFrame) -> DataFrame:
-    return purchases.select("user_id").distinct()
+    return splittable(purchases.select("user_id").distinct())
 
 
 def interaction_edges(
@@ -69,6 +70,13 @@ def product_sales(purchases: DataFrame) -> DataFrame:
     )
 
 
+def with_degrees(purchases: DataFrame) -> DataFrame:
+    """Add to each edge the `size` of its customer's basket and its product's `buyers`."""
+    sizes = purchases.groupBy("user_id").agg(expr("count(*) AS size"))
+    buyers = purchases.groupBy("product_id").agg(expr("count(*) AS buyers"))
+    return purchases.join(splittable(sizes), "user_id").join(splittable(buyers), "product_id")
+
+
 class Graph(Protocol):
     """The tables that recommendations are made from."""
 
@@ -126,7 +134,7 @@ class ShopGraph:
         return materialize(interaction_edges(self.shop.events, self.products, self.customers))
 
     def interactions_among(self, keys: DataFrame) -> DataFrame:
-        events = self.shop.events.join(keys, keys.columns, "semi")
+        events = self.shop.events.join(splittable(keys), keys.columns, "semi")
         return interaction_edges(events, self.products, self.customers)
 
     @cached_property

@@ -7,6 +7,7 @@ from basketlens.functions.times import days_between
 from basketlens.graph.counts import HELD_OUT, HISTORY, USER_PRODUCT, count_purchases
 from basketlens.graph.model import ShopGraph
 from basketlens.learning.classifier import fit_logistic, held_out_by, held_out_quality, save_model
+from basketlens.operators.parallel import splittable
 from basketlens.sources.scratch import materialize
 from basketlens.sources.store import Store
 
@@ -43,8 +44,8 @@ def predict_reorders(graph: ShopGraph, store: Store) -> DataFrame:
         expr("count(*) AS buyers"), expr("count_if(total_order > 1) AS repeat_buyers")
     )
     examples = (
-        edges.join(products, "product_id")
-        .join(order_histories(graph.shop.orders), "user_id")
+        edges.join(splittable(products), "product_id")
+        .join(splittable(order_histories(graph.shop.orders)), "user_id")
         .join(graph.held_out.selectExpr("*", "1 AS again"), USER_PRODUCT, "left")
         .selectExpr("*", held_out_by("user_id"), "if(labelled, coalesce(again, 0), NULL) AS label")
     )

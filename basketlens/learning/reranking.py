@@ -8,6 +8,7 @@ from basketlens.graph.counts import HELD_OUT, USER_PRODUCT
 from basketlens.graph.model import ShopGraph, interaction_edges
 from basketlens.learning.classifier import fit_logistic, held_out_by, save_model
 from basketlens.learning.reorders import order_histories
+from basketlens.operators.parallel import splittable
 from basketlens.operators.ranking import ranked
 from basketlens.recommend.landing import landing_lists
 from basketlens.sources.scratch import materialize
@@ -59,7 +60,7 @@ def _earlier_interactions(graph: ShopGraph) -> DataFrame:
         .groupBy("user_id")
         .agg(expr("min(ordered_at) AS next_at"), expr("every(ordered_at IS NOT NULL) AS dated"))
     )
-    events = graph.shop.events.join(next_orders, "user_id", "left").where(
+    events = graph.shop.events.join(splittable(next_orders), "user_id", "left").where(
         "dated IS NULL OR (dated AND ts < next_at - INTERVAL 1 DAY)"
     )
     return interaction_edges(events, graph.products, graph.customers)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from basketlens.graph.counts import USER_PRODUCT
-from basketlens.graph.model import customers_of
+from basketlens.graph.model import customers_of, with_degrees
+from basketlens.operators.parallel import splittable
 from basketlens.operators.ranking import LIST_LENGTH, top_per_group
 from basketlens.recommend.best_sellers import fill_up, sales_positions
 from basketlens.recommend.landing import landing_lists
@@ -72,7 +73,8 @@ def product_vectors(
 
     def summed(rows: DataFrame, node: str, divisor: str) -> DataFrame:
         sums = (expr(f"sum({axis} / ({divisor})) AS {axis}") for axis in axes)
-        return rows.groupBy(node).agg(expr("count(*) AS degree"), *sums).selectExpr("*", length)
+        nodes = rows.groupBy(node).agg(expr("count(*) AS degree"), *sums)
+        return splittable(nodes.selectExpr("*", length))
 
     random = (f"xxhash64(user_id, {seed}) AS {axis}" for seed, axis in enumerate(axes))
     products = summed(edges.selectExpr("product_id", *random), "product_id", "pow(2, 63)")
@@ -87,11 +89,8 @@ def product_vectors(
 
 
 def _edge_weights(purchases: DataFrame) -> DataFrame:
-    return (
-        purchases.join(purchases.groupBy("user_id").agg(expr("count(*) AS size")), "user_id")
-        .join(purchases.groupBy("product_id").agg(expr("count(*) AS buyers")), "product_id")
-        .selectExpr(*USER_PRODUCT, f"ceil({WEIGHT_SCALE}D * {EDGE_WEIGHT}) AS weight")
-    )
+    weight = f"ceil({WEIGHT_SCALE}D * {EDGE_WEIGHT}) AS weight"
+    return with_degrees(purchases).selectExpr(*USER_PRODUCT, weight)
 
 
 def _hit_rates(

@@ -20,6 +20,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def splittable(table: DataFrame) -> DataFrame:
+    """A grouped or windowed `table` as a side of a join whose other side may have a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A table that is
+    already partitioned by the key needs none, so all rows of the hot key would meet in one task.
+    This hides the partitioning. It moves no row, and a small table is broadcast as before.
+    """
+    return table.coalesce(shuffle_partitions(table))
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join whose output is far larger than its input, though no single key is large."""
     return spread(left, *keys).join(spread(right, *keys).hint("merge"), list(keys))
@@ -35,7 +45,7 @@ def salted_join(
     right rows are copied to each slice.
     """
     keys = list(keys)
-    hot = left.groupBy(*keys).count().where(f"count > {slice_rows}")
+    hot = splittable(left.groupBy(*keys).count().where(f"count > {slice_rows}"))
     slices = f"coalesce(count DIV {slice_rows} + 1, 1)"
     cut = left.join(hot, keys, "left").selectExpr(
         *left.columns, f"pmod(xxhash64({split_by}), {slices}) AS slice"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from basketlens.functions.times import DAY, days_between, slot_of
-from basketlens.operators.parallel import union_all
+from basketlens.operators.parallel import splittable, union_all
 
 
 def followed_within_a_day(
@@ -33,7 +33,7 @@ def followed_within_a_day(
     followed = f"last_today {later} {time} OR first_tomorrow <= {time} + INTERVAL 24 HOURS"
     return (
         rows.selectExpr("*", f"{slot_of(time, DAY)} AS day")
-        .join(days, [*keys, "day"], "left")
+        .join(splittable(days), [*keys, "day"], "left")
         .selectExpr(*rows.columns, f"({followed}) IS TRUE AS followed")
     )
 

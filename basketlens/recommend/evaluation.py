@@ -7,6 +7,7 @@ from basketlens.functions.events import IS_TRACEABLE
 from basketlens.functions.times import month_of
 from basketlens.graph.counts import USER_PRODUCT
 from basketlens.graph.model import Graph, product_sales
+from basketlens.operators.parallel import splittable
 from basketlens.operators.ranking import LIST_LENGTH
 from basketlens.operators.timelines import followed_within_a_day
 from basketlens.recommend.landing import landing_lists
@@ -79,14 +80,14 @@ def cart_backtest(
     known = materialize(
         monthly.count()
         .join(belongs_to, "product_id")
-        .join(asked.select("category_id", "month").distinct(), "category_id")
+        .join(splittable(asked.select("category_id", "month").distinct()), "category_id")
         .where("ordered_in < month")
         .groupBy("month", "category_id", *USER_PRODUCT)
         .agg(expr("sum(count) AS total_order"))
     )
     seed = ["month", "seed_product_id"]
     lists = cart_lists_from(known, asked.select(*seed), per=["month"])
-    shown = asked.join(lists, seed).select(*USER_PRODUCT, "requested_at", "rank")
+    shown = asked.join(splittable(lists), seed).select(*USER_PRODUCT, "requested_at", "rank")
     taken = events.where(f"event IN ('addtocart', 'transaction') AND {IS_TRACEABLE}")
     return (
         followed_within_a_day(shown, "requested_at", taken, USER_PRODUCT, same_time=False)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from basketlens.graph.model import Graph, product_sales
-from basketlens.operators.parallel import salted_join
+from basketlens.operators.parallel import salted_join, splittable
 from basketlens.operators.ranking import LIST_LENGTH, ranked, top_per_group
 from basketlens.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def view_lists(graph: Graph, seeds: DataFrame | None = None) -> DataFrame:
         salted_join(bought, touched, _SHELF, split_by="seed_product_id")
         .groupBy("seed_product_id", "product_id")
         .agg(expr("count(*) AS peer_count"))
-        .join(product_sales(graph.purchases), "product_id", "left")
+        .join(splittable(product_sales(graph.purchases)), "product_id", "left")
     )
     return ranked(entries, "seed_product_id", _BY_SALES).select(*LIST_COLUMNS)
 
@@ -55,11 +55,11 @@ def cart_lists_from(
     shelf = [*per, *_SHELF]
     sales = edges.groupBy(*per, "product_id").agg(expr("sum(total_order) AS product_total_order"))
     favourites = top_per_group(
-        edges.join(sales, [*per, "product_id"]), ", ".join(shelf), _BY_SALES, k + 1
+        edges.join(splittable(sales), [*per, "product_id"]), ", ".join(shelf), _BY_SALES, k + 1
     ).select(*shelf, "product_id", "product_total_order")
     entries = (
         _seed_buyers(edges, shelf, seeds)
-        .join(favourites, shelf)
+        .join(splittable(favourites), shelf)
         .where("seed_product_id <> product_id")
         .groupBy(*per, "seed_product_id", "product_id", "product_total_order")
         .agg(expr("count(*) AS peer_count"))
@@ -80,7 +80,7 @@ def seeds_with_a_list(graph: Graph, page: str) -> DataFrame:
     liked, needed = (graph.interactions, 1) if page == "view" else (graph.purchases, 2)
     shelves = liked.join(graph.belongs_to, "product_id").groupBy(*_SHELF).count()
     edges = graph.purchases.join(graph.belongs_to, "product_id")
-    served = edges.join(shelves.where(f"count >= {needed}"), _SHELF, "semi")
+    served = edges.join(splittable(shelves.where(f"count >= {needed}")), _SHELF, "semi")
     return served.selectExpr("product_id AS seed_product_id").distinct()
 
 
@@ -92,4 +92,4 @@ def page_lists(graph: Graph) -> DataFrame:
 
 def _seed_buyers(edges: DataFrame, shelf: Sequence[str], seeds: DataFrame | None) -> DataFrame:
     buyers = edges.selectExpr(*shelf, "product_id AS seed_product_id")
-    return buyers if seeds is None else buyers.join(seeds, seeds.columns, "semi")
+    return buyers if seeds is None else buyers.join(splittable(seeds), seeds.columns, "semi")

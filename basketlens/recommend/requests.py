@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import lit
 
 from basketlens.graph.model import Graph
-from basketlens.operators.parallel import salted_join, union_all
+from basketlens.operators.parallel import salted_join, splittable, union_all
 from basketlens.recommend.landing import landing_lists
 from basketlens.recommend.product_pages import (
     LIST_COLUMNS,
@@ -97,7 +97,7 @@ def page_list_of(graph: Graph, page: str, user_id: int | None, product_id: int |
 def last_answered(graph: Graph, requests: DataFrame, page: str) -> tuple[int | None, int | None]:
     """The user and the product of the page's latest request that gets a list; else two nulls."""
     admitted = _admitted(graph, requests_of(requests, page))
-    answered = admitted.join(seeds_with_a_list(graph, page), "seed_product_id", "semi")
+    answered = admitted.join(splittable(seeds_with_a_list(graph, page)), "seed_product_id", "semi")
     latest = (f"max_by({column}, request_id)" for column in ASKED_COLUMNS[1:])
     return tuple(answered.selectExpr(*latest).first())
 

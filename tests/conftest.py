@@ -6,6 +6,7 @@ import pytest
 from basketlens.session import build_session
 from basketlens.sources.store import Store
 from tests.odd_shop import odd_tables
+from tests.skew import LARGE_TABLE_SETTINGS
 from tests.support import write_shop
 
 
@@ -69,3 +70,10 @@ def set_conf(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def large_tables(set_conf):
+    """Plan and split joins as on tables far too large to broadcast."""
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        set_conf(name, value)
