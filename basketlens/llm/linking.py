@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from basketlens.operators.components import connected_components
-from basketlens.operators.parallel import spread
+from basketlens.operators.parallel import salted_lookup, splittable, spread
 from basketlens.sources.scratch import materialize, materialize_and_measure
 
 # Tells which rows at the first positions are near the rows at the second ones.
@@ -35,7 +35,7 @@ def near_components(
 
     `with_values` adds to rows the `value` of their `id`, and `test_for` is given some of those.
     """
-    shared = members.groupBy("bucket").count().where("count > 1")
+    shared = splittable(members.groupBy("bucket").count().where("count > 1"))
     sized, found = materialize_and_measure(
         members.join(shared, "bucket"), sliced=f"count_if(count > {slice_rows:d})"
     )
@@ -49,7 +49,8 @@ def near_components(
     merged = connected_components(_spanning_links(tiled, test_for)).selectExpr(
         "id AS root", "root AS merged"
     )
-    moved = roots.join(merged, "root", "left").selectExpr("id", "coalesce(merged, root) AS root")
+    moved = salted_lookup(roots, merged, "root", split_by="id")
+    moved = moved.selectExpr("id", "coalesce(merged, root) AS root")
     return materialize(moved.union(merged).distinct())
 
 
@@ -75,7 +76,7 @@ def _tiles(rooted: DataFrame, slice_rows: int) -> DataFrame:
     own = "if(root = largest, outside + pmod(xxhash64(id), inside), pmod(xxhash64(id), outside))"
     others = "sequence(0L, outside - 1 + if(root = largest, 0, inside))"
     return (
-        rooted.join(buckets.where("outside > 0"), "bucket")
+        rooted.join(splittable(buckets.where("outside > 0")), "bucket")
         .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
         .selectExpr("xxhash64(bucket, sort_array(array(own, other))) AS tile", "id", "root")
     )

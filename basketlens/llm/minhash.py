@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf, broadcast, expr
 
 from basketlens.llm.linking import SLICE_ROWS, NearTest, near_components
 from basketlens.llm.texts import shingle_hashes, utf8_bytes
-from basketlens.operators.parallel import salted_lookup
+from basketlens.operators.parallel import salted_lookup, splittable
 from basketlens.sources.scratch import materialize, materialize_alone
 
 SHINGLE_WORDS = 5
@@ -113,7 +113,7 @@ def duplicate_classes(
         roots = near_components(
             neighbours, lambda rows: rows.join(fetched, "id"), reaches, slice_rows
         )
-        names = roots.groupBy("root").agg(expr("min(id) AS lowest"))
+        names = splittable(roots.groupBy("root").agg(expr("min(id) AS lowest")))
         classes = originals.join(roots.join(names, "root"), "id", "left").selectExpr(
             "digest", "coalesce(lowest, id) AS class_id"
         )

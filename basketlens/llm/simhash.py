@@ -15,7 +15,7 @@ from pyspark.sql.functions import arrow_udf, expr
 
 from basketlens.llm.linking import SLICE_ROWS, NearTest, near_components
 from basketlens.llm.texts import shingle_hashes, utf8_bytes
-from basketlens.operators.parallel import salted_lookup
+from basketlens.operators.parallel import salted_lookup, splittable
 from basketlens.sources.scratch import materialize, materialize_and_measure
 
 BITS = 64
@@ -73,7 +73,7 @@ def components(
         )
     )
     names = rooted.groupBy("root").agg(expr("min(lowest) AS component_id"))
-    named = rooted.join(names, "root").select("fingerprint", "component_id")
+    named = rooted.join(splittable(names), "root").select("fingerprint", "component_id")
     found = salted_lookup(prints, named, "fingerprint", split_by="doc_id")
     return found.select("doc_id", "fingerprint", "component_id")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from basketlens.llm.expressions import ascii_lower, quoted
-from basketlens.operators.parallel import salted_join, salted_lookup
+from basketlens.operators.parallel import salted_join, salted_lookup, splittable
 from basketlens.sources.scratch import materialize
 
 # Every URL has this token, under which go the rules that have no whole token of their own.
@@ -53,7 +53,7 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     addresses = materialize(parsed.select("address").distinct())
     tokens = addresses.selectExpr("*", f"explode(array_union({words}, array({_ANY}))) AS token")
     index = materialize(rule_index(rules, tokens))
-    asking = tokens.join(index.select("token").distinct(), "token")
+    asking = tokens.join(splittable(index.select("token").distinct()), "token")
     precedence = "struct(kind = 'site', length(rule), verdict = 'block', rule)"
     decided = (
         salted_join(materialize(asking), index, ["token"], "address", _SLICE_ROWS)
@@ -79,7 +79,7 @@ def rule_index(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     return (
         rules.where(usable)
         .selectExpr("kind", "rule", "verdict", f"explode_outer({whole_tokens}) AS token")
-        .join(tokens.groupBy("token").count(), "token", "left")
+        .join(splittable(tokens.groupBy("token").count()), "token", "left")
         .groupBy("kind", "rule", "verdict")
         .agg(expr(f"coalesce(min_by(token, struct(coalesce(count, 0), token)), {_ANY}) AS token"))
         .selectExpr("*", f"if(kind = 'site', {_site_regex()}, {_pattern_regex()}) AS regex")
