@@ -10,7 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, expr
 
 from basketlens.llm.linking import SLICE_ROWS, NearTest, near_components
@@ -25,23 +25,31 @@ MAX_DISTANCE = 4
 # Shuffling a row costs about as much as this many comparisons within a bucket.
 _COMPARISONS_PER_ROW = 2
 
+# Tells documents apart even if ids are missing or reused, and sorts those without an id last.
+_IDENTITY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest) AS identity"
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """`doc_id` and a BIGINT `fingerprint`: the bits set in over half of the shingles' hashes.
 
-    A text without words has fingerprint 0.
+def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A BIGINT with the bits that are set in over half of the shingles' hashes.
+
+    A null text, or one without words, has fingerprint 0.
     """
 
     @arrow_udf("BIGINT")
-    def fingerprint(texts: pa.Array) -> pa.Array:
+    def majority_bits(texts: pa.Array) -> pa.Array:
         majorities = np.zeros((len(texts), BITS), bool)
-        for row, text in enumerate(utf8_bytes(texts)):
-            hashes = shingle_hashes(text, shingle_words)
+        for row, content in enumerate(utf8_bytes(texts)):
+            hashes = shingle_hashes(content, shingle_words)
             votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(0, dtype=np.uint32)
             majorities[row] = votes > len(hashes) // 2
         return pa.array(np.packbits(majorities).view(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return majority_bits(text).alias("fingerprint")
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The `doc_id` and the `fingerprint` of every row."""
+    return docs.select("doc_id", fingerprint("text", shingle_words))
 
 
 def components(
@@ -52,26 +60,7 @@ def components(
     A row without `doc_id` links like any other, but cannot name a component.
     """
     prints = materialize(prints.select("doc_id", "fingerprint"))
-    nodes, total = materialize_and_measure(
-        prints.groupBy(expr("fingerprint AS id")).agg(expr("min(doc_id) AS lowest")),
-        nodes="count(*)",
-    )
-    masks = block_masks(block_count(total["nodes"], max_distance), max_distance)
-    members = nodes.selectExpr("id", f"explode(array({', '.join(f'{m}L' for m in masks)})) AS mask")
-    buckets = members.selectExpr("xxhash64(mask, id & mask) AS bucket", "id")
-
-    def within_distance(values: pa.Array) -> NearTest:
-        bits = values.to_numpy().view(np.uint64)
-        return lambda left, right: np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
-
-    roots = near_components(
-        buckets, lambda rows: rows.selectExpr("*", "id AS value"), within_distance, slice_rows
-    )
-    rooted = materialize(
-        nodes.join(roots, "id", "left").selectExpr(
-            "id AS fingerprint", "lowest", "coalesce(root, id) AS root"
-        )
-    )
+    rooted = materialize(_rooted(prints, "doc_id", max_distance, slice_rows))
     names = rooted.groupBy("root").agg(expr("min(lowest) AS component_id"))
     named = rooted.join(splittable(names), "root").select("fingerprint", "component_id")
     found = salted_lookup(prints, named, "fingerprint", split_by="doc_id")
@@ -81,14 +70,20 @@ def components(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the lowest id of each component, with all its columns.
+    """Exactly one row of each component, with all its columns: the one with the lowest id.
 
-    Of rows that share an id one stays. Rows without an id go. Texts without words are copies of
-    each other.
+    Only texts make rows copies. Unlike texts under one id all stay, and a row without an id stays
+    if no copy of it has one. Texts without words are copies of each other.
     """
-    grouped = components(fingerprints(docs, shingle_words), max_distance)
-    firsts = materialize(grouped.where("doc_id = component_id").select("doc_id"))
-    return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "semi").dropDuplicates(["doc_id"])
+    prints = docs.select(expr(_IDENTITY), fingerprint("text", shingle_words))
+    rooted = _rooted(prints, "identity", max_distance, SLICE_ROWS)
+    firsts = materialize(rooted.groupBy("root").agg(expr("min(lowest) AS identity")).drop("root"))
+    return (
+        docs.selectExpr(_IDENTITY, "struct(*) AS document")
+        .join(firsts, "identity", "semi")
+        .dropDuplicates(["identity"])
+        .select("document.*")
+    )
 
 
 def block_count(distinct_prints: int, max_distance: int) -> int:
@@ -108,3 +103,25 @@ def block_masks(blocks: int, max_distance: int) -> list[int]:
     bits = [*(1 << bit for bit in range(BITS - 1)), -(1 << BITS - 1)]
     parts = [sum(bits[block::blocks]) for block in range(blocks)]
     return [sum(kept) for kept in combinations(parts, blocks - max_distance)]
+
+
+def _rooted(prints: DataFrame, key: str, max_distance: int, slice_rows: int) -> DataFrame:
+    """Each distinct `fingerprint`, the `lowest` `key` of its rows, and its component's `root`."""
+    nodes, total = materialize_and_measure(
+        prints.groupBy(expr("fingerprint AS id")).agg(expr(f"min({key}) AS lowest")),
+        nodes="count(*)",
+    )
+    masks = block_masks(block_count(total["nodes"], max_distance), max_distance)
+    members = nodes.selectExpr("id", f"explode(array({', '.join(f'{m}L' for m in masks)})) AS mask")
+    buckets = members.selectExpr("xxhash64(mask, id & mask) AS bucket", "id")
+
+    def within_distance(values: pa.Array) -> NearTest:
+        bits = values.to_numpy().view(np.uint64)
+        return lambda left, right: np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
+
+    roots = near_components(
+        buckets, lambda rows: rows.selectExpr("*", "id AS value"), within_distance, slice_rows
+    )
+    return nodes.join(roots, "id", "left").selectExpr(
+        "id AS fingerprint", "lowest", "coalesce(root, id) AS root"
+    )

@@ -9,8 +9,8 @@ from pyspark.sql.functions import lit
 from tests.support import frame
 
 # Names that the operators use for columns and lambda variables of their own.
-CLASHING = """address before bucket copies count document fingerprint id item kind length m offset
-own piece pool root row rule s salt score shard size slot spans start stream tile token value
+CLASHING = """address before bucket copies count document fingerprint id identity item kind length m
+offset own piece pool root row rule s salt score shard size slot spans start stream tile token value
 x""".split()
 
 ODD_TEXTS = [

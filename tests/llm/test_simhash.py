@@ -81,7 +81,17 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = simhash.without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [rows[1], rows[3], (7, None)])
+    assert_rows(kept.select("doc_id", "text"), [rows[1], rows[3], (7, None), rows[-1]])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_missing_and_reused_ids_lose_no_group(spark, set_conf, broadcast_bytes):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    a, b, c, d, e = (prose(seed, 50) for seed in range(5))
+    staying = [(1, a), (2, b), (2, c), (None, d), (None, e)]
+    copies = [(2, a), (3, b), (None, c), (None, d), (1, a)]
+    kept = simhash.without_near_duplicates(documents(spark, copies + staying))
+    assert_rows(kept.select("doc_id", "text"), staying)
 
 
 def test_no_documents_give_no_rows(spark):
