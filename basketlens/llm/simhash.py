@@ -26,7 +26,7 @@ MAX_DISTANCE = 4
 _COMPARISONS_PER_ROW = 2
 
 # Tells documents apart even if ids are missing or reused, and sorts those without an id last.
-_IDENTITY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest) AS identity"
+_IDENTITY = ["doc_id IS NULL AS unnamed", "coalesce(doc_id, 0) AS id", "xxhash64(text) AS digest"]
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -75,13 +75,14 @@ def without_near_duplicates(
     Only texts make rows copies. Unlike texts under one id all stay, and a row without an id stays
     if no copy of it has one. Texts without words are copies of each other.
     """
-    prints = docs.select(expr(_IDENTITY), fingerprint("text", shingle_words))
-    rooted = _rooted(prints, "identity", max_distance, SLICE_ROWS)
-    firsts = materialize(rooted.groupBy("root").agg(expr("min(lowest) AS identity")).drop("root"))
+    prints = docs.select(*map(expr, _IDENTITY), fingerprint("text", shingle_words))
+    rooted = _rooted(prints, "struct(unnamed, id, digest)", max_distance, SLICE_ROWS)
+    firsts = materialize(rooted.groupBy("root").agg(expr("min(lowest) AS first")).select("first.*"))
+    # On plain columns, unlike a struct, both steps share one shuffle of the texts.
     return (
-        docs.selectExpr(_IDENTITY, "struct(*) AS document")
-        .join(firsts, "identity", "semi")
-        .dropDuplicates(["identity"])
+        docs.selectExpr(*_IDENTITY, "struct(*) AS document")
+        .join(firsts, firsts.columns, "semi")
+        .dropDuplicates(firsts.columns)
         .select("document.*")
     )
 

@@ -1,10 +1,13 @@
+import io
 import random
 import re
+from contextlib import redirect_stdout
 
 import pytest
 import xxhash
 
 from basketlens.llm import linking, simhash
+from basketlens.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lowest_reachable, prose
 from tests.support import assert_rows, frame, rows_of
 
@@ -94,5 +97,13 @@ def test_missing_and_reused_ids_lose_no_group(spark, set_conf, broadcast_bytes):
     assert_rows(kept.select("doc_id", "text"), staying)
 
 
+def test_texts_are_shuffled_once(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = materialize(documents(spark, [(n, prose(n, 20)) for n in range(30)]))
+    with redirect_stdout(io.StringIO()) as plan:
+        simhash.without_near_duplicates(docs).explain()
+    assert plan.getvalue().count("Exchange") == 2, plan.getvalue()
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash.without_near_duplicates(documents(spark, [])).count() == 0
