@@ -54,6 +54,11 @@ def pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return token_pieces(docs, file, END_OF_DOCUMENT, SEQUENCE_LENGTH)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences: their token `ids`, and the `doc_ids` and `offsets` of their pieces."""
+    return packing.sequences(packing.pack(pieces(docs, tokenizer_dir), SEQUENCE_LENGTH))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece, with a checksum of its ids instead of the ids."""
     summed = pieces(docs, tokenizer_dir).withColumn("ids_crc32", crc32("ids")).drop("ids")

@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus> <output>
 
@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give every piece of every row a place in a training sequence."""
-    return recipe.packing_plan(docs)
+    """Tokenize every row, pack the pieces, and return the training sequences with their ids."""
+    return recipe.training_sequences(docs)
 
 
 STAGES = [

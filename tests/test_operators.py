@@ -207,3 +207,18 @@ def test_totals_count_only_strictly_earlier_rows(spark):
         expected.append((key, ts, today, sum(amount for _, amount in earlier)))
     activity = frame(spark, rows, "key BIGINT, ts TIMESTAMP_NTZ, amount INT")
     assert_rows(totals_before(activity, ["key"], ["amount"], "past", "amount > 0"), expected)
+
+
+def test_giant_sets_carry_no_hubs_and_lose_no_pair(spark):
+    dice = random.Random(6)
+    baskets = {user: dice.sample(range(12), 4) + [100 + user // 2] for user in range(90)}
+    baskets |= {-1: [*range(12), *range(100, 140)], 200: [*range(10), *range(120, 160)]}
+    baskets |= {201: [*range(12), *range(300, 330)]}
+    baskets = {user: dict.fromkeys(items, 1) for user, items in baskets.items()}
+    overlaps, pairs = overlaps_of(spark, baskets, 14), list(jaccard_pairs(baskets))
+    assert overlaps.sets.selectExpr("max(size(hubs))").first()[0] == 4
+    assert_rows(overlaps.all_pairs(JACCARD, 0.1), [pair for pair in pairs if pair[0] < pair[1]])
+
+    focus = frame(spark, [(201,)], "id BIGINT")
+    found = rows_of(overlaps.partner_candidates(JACCARD, 0.1, 3, focus))
+    assert {pair for pair in pairs if pair[0] == 201} <= set(found)
