@@ -31,7 +31,7 @@ def predict_conversions(shop: Shop, store: Store) -> DataFrame:
     ordered = shop.order_lines.join(shop.orders, "order_id").selectExpr(
         "ordered_at AS ts", *USER_PRODUCT, "'order_line' AS event"
     )
-    activity, latest = materialize_and_measure(
+    activity, found = materialize_and_measure(
         shop.events.where(IS_INTERACTION)
         .select(*ordered.columns)
         .union(ordered)
@@ -42,11 +42,14 @@ def predict_conversions(shop: Shop, store: Store) -> DataFrame:
             *(f"if(event = '{event}', 1, 0) AS {count}" for count, event in _ACTIVITIES.items()),
         ),
         add="CAST(max(if(atc_count > 0, ts, NULL)) AS STRING)",
+        count="count(*)",
+    )
+    adds, users = (
+        totals_before(activity, keys, _ACTIVITIES, scope, "atc_count > 0", found["count"])
+        for scope, keys in (("pair", USER_PRODUCT), ("user", ["user_id"]))
     )
-    adds = totals_before(activity, USER_PRODUCT, _ACTIVITIES, "pair", wanted="atc_count > 0")
-    users = totals_before(activity, ["user_id"], _ACTIVITIES, "user", wanted="atc_count > 0")
     payments = activity.where("trans_count > 0")
-    recent = f"ts > try_cast('{latest['add']}' AS TIMESTAMP_NTZ) - INTERVAL {HELD_OUT_DAYS} DAYS"
+    recent = f"ts > try_cast('{found['add']}' AS TIMESTAMP_NTZ) - INTERVAL {HELD_OUT_DAYS} DAYS"
     examples = (
         followed_within_a_day(adds, "ts", payments, USER_PRODUCT, same_time=True)
         .join(users, ["user_id", "ts"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from basketlens.functions.times import DAY, days_between, slot_of
-from basketlens.operators.parallel import splittable, union_all
+from basketlens.operators.parallel import splittable, spread, union_all
 
 
 def followed_within_a_day(
@@ -77,15 +77,23 @@ def nearest_within_a_day(
 
 
 def totals_before(
-    rows: DataFrame, keys: Sequence[str], amounts: Collection[str], prefix: str, wanted: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    amounts: Collection[str],
+    prefix: str,
+    wanted: str,
+    count: int = 0,
 ) -> DataFrame:
     """One row per key and `ts`, with the sum of each amount over strictly earlier rows.
 
     `<prefix>_<amount>` covers all time before, `<prefix>_<amount>_today` the same day only.
-    Only the moments whose own amounts meet the condition `wanted` are returned.
+    Only the moments whose own amounts meet the condition `wanted` are returned. The `count` of
+    `rows`, if it is known, keeps the tasks small.
     """
     sums = [expr(f"sum({amount}) AS {amount}") for amount in amounts]
-    moments = rows.groupBy(*keys, expr(f"{slot_of('ts', DAY)} AS day"), "ts").agg(*sums)
+    # One shuffle serves the moments, their running sums and the totals of the days.
+    by_day = rows.selectExpr("*", f"{slot_of('ts', DAY)} AS day")
+    moments = spread(by_day, *keys, "day", becoming=count).groupBy(*keys, "day", "ts").agg(*sums)
 
     def earlier(amount: str, group: Sequence[str], order: str) -> str:
         window = f"PARTITION BY {', '.join(group)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
@@ -95,12 +103,12 @@ def totals_before(
         "*",
         *(f"{earlier(name, [*keys, 'day'], 'ts')} AS {prefix}_{name}_today" for name in amounts),
     )
-    days = moments.groupBy(*keys, "day").agg(*sums)
+    days = moments.groupBy(*keys, "day").agg(*sums, expr(f"bool_or({wanted}) AS needed"))
     past = days.selectExpr(
-        *keys, "day", *(f"{earlier(name, keys, 'day')} AS {name}" for name in amounts)
+        *keys, "day", "needed", *(f"{earlier(name, keys, 'day')} AS {name}" for name in amounts)
     )
     chosen = today.where(wanted).drop(*amounts)
-    return chosen.join(past, [*keys, "day"]).selectExpr(
+    return chosen.join(past.where("needed"), [*keys, "day"]).selectExpr(
         *keys,
         "ts",
         *(f"{prefix}_{name}_today" for name in amounts),
