@@ -7,12 +7,12 @@ from basketlens.functions.events import IS_TRACEABLE
 from basketlens.functions.times import month_of
 from basketlens.graph.counts import USER_PRODUCT
 from basketlens.graph.model import Graph, product_sales
-from basketlens.operators.parallel import splittable
+from basketlens.operators.parallel import splittable, spread
 from basketlens.operators.ranking import LIST_LENGTH
 from basketlens.operators.timelines import followed_within_a_day
 from basketlens.recommend.landing import landing_lists
 from basketlens.recommend.product_pages import cart_lists, cart_lists_from
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import materialize, materialize_and_measure
 
 _REQUEST_OUTCOME = """CASE
     WHEN page IS NULL OR page NOT IN ('landing', 'view', 'cart') THEN 'other_page'
@@ -77,10 +77,14 @@ def cart_backtest(
         )
     )
     monthly = purchase_lines.groupBy(*USER_PRODUCT, expr(f"{month_of('ordered_at')} AS ordered_in"))
+    months = asked.groupBy("category_id").agg(expr("collect_set(month) AS months"))
+    history, found = materialize_and_measure(
+        monthly.count().join(belongs_to.join(splittable(months), "category_id"), "product_id"),
+        copies="coalesce(sum(size(months)), 0)",
+    )
     known = materialize(
-        monthly.count()
-        .join(belongs_to, "product_id")
-        .join(splittable(asked.select("category_id", "month").distinct()), "category_id")
+        spread(history, *USER_PRODUCT, becoming=found["copies"])
+        .selectExpr("*", "explode(months) AS month")
         .where("ordered_in < month")
         .groupBy("month", "category_id", *USER_PRODUCT)
         .agg(expr("sum(count) AS total_order"))
