@@ -6,6 +6,7 @@ from basketlens.functions.events import INTERACTION_EVENTS, IS_TRACEABLE
 from basketlens.graph.counts import USER_PRODUCT, count_events
 from basketlens.graph.model import ShopGraph, customers_of, interaction_edges
 from basketlens.operators.merging import accumulate, unseen
+from basketlens.operators.parallel import spread
 from basketlens.sources.scratch import materialize
 from basketlens.sources.shop import Shop
 from basketlens.sources.store import Append, Changes, Store
@@ -17,6 +18,7 @@ def event_counts(shop: Shop, store: Store) -> StreamJob:
 
     def merge(events: DataFrame) -> Changes:
         key = [*USER_PRODUCT, "event"]
+        events = spread(events, *key, becoming=events.count())
         counts = accumulate(store, "event_counts", count_events(events), key, event_count="sum")
         return {"event_counts": counts}
 
