@@ -2,8 +2,9 @@
 
 from itertools import combinations
 
-from basketlens.graph.similarity import similar_pairs
+from basketlens.graph.similarity import audience_overlaps, similar_pairs, similar_products
 from basketlens.operators import parallel
+from basketlens.operators.overlap import JACCARD
 from basketlens.sources.scratch import materialize
 from tests.skew import most_rows_in_a_task
 from tests.support import assert_rows, edge_table
@@ -15,3 +16,11 @@ def test_many_pairs_are_counted_by_many_tasks(spark, monkeypatch):
     assert most_rows_in_a_task(spark, lambda: materialize(pairs)) < 1000
     alike = [(a, b, 1, 1.0) for a, b in combinations(range(400), 2) if a % 10 == b % 10]
     assert_rows(pairs, alike)
+
+
+def test_products_of_very_unequal_audiences_are_not_counted(spark):
+    """Two staples meet eleven products of one buyer each, and can be similar to none of them."""
+    edges = edge_table(spark, {user: {0: 1, 1: 1, 100 + user: 1} for user in range(11)})
+    assert_rows(audience_overlaps(edges)._joined_pairs(JACCARD, 0.1), [(0, 1, 11, 11, 11)])
+    at_the_cutoff = similar_products(edges.where("user_id < 10")).where("product_id = 100")
+    assert_rows(at_the_cutoff, [(100, 0, 1, 0.1, 1), (100, 1, 1, 0.1, 2)])
