@@ -6,8 +6,9 @@ from basketlens.graph.similarity import audience_overlaps, similar_pairs, simila
 from basketlens.operators import parallel
 from basketlens.operators.overlap import JACCARD
 from basketlens.sources.scratch import materialize
+from tests.brute_force import jaccard_pairs
 from tests.skew import most_rows_in_a_task
-from tests.support import assert_rows, edge_table
+from tests.support import assert_rows, edge_table, rows_of
 
 
 def test_many_pairs_are_counted_by_many_tasks(spark, monkeypatch):
@@ -24,3 +25,10 @@ def test_products_of_very_unequal_audiences_are_not_counted(spark):
     assert_rows(audience_overlaps(edges)._joined_pairs(JACCARD, 0.1), [(0, 1, 11, 11, 11)])
     at_the_cutoff = similar_products(edges.where("user_id < 10")).where("product_id = 100")
     assert_rows(at_the_cutoff, [(100, 0, 1, 0.1, 1), (100, 1, 1, 0.1, 2)])
+
+
+def test_pairs_through_a_staple_are_not_shuffled(spark):
+    baskets = {u: {0: 1, 10 + u // 2: 1} | ({1: 1} if u % 8 else {}) for u in range(320)}
+    pairs = similar_pairs(edge_table(spark, baskets))
+    assert most_rows_in_a_task(spark, lambda: materialize(pairs)) < 3000
+    assert rows_of(pairs) == sorted(row for row in jaccard_pairs(baskets) if row[0] < row[1])
