@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from basketlens.graph.model import Graph, product_sales
-from basketlens.operators.parallel import salted_join, splittable
+from basketlens.operators.parallel import salted_join, shuffles_sized_for, splittable
 from basketlens.operators.ranking import LIST_LENGTH, ranked, top_per_group
 from basketlens.sources.scratch import materialize
 
@@ -19,23 +19,27 @@ LIST_COLUMNS = ["seed_product_id", "product_id", "peer_count", "product_total_or
 _BY_SALES = "product_total_order DESC NULLS LAST, product_id"
 _SHELF = ["user_id", "category_id"]
 
+# Tasks are sized for this many list entries per purchase edge. More only make them spill.
+_ENTRIES_PER_EDGE = 4
+
 
 def view_lists(graph: Graph, seeds: DataFrame | None = None) -> DataFrame:
     """For each seed, all products of its category with which its buyers interacted.
 
     `seeds` has the column `seed_product_id`; without it, every product is one.
     """
-    edges = graph.purchases.join(graph.belongs_to, "product_id")
-    bought = materialize(_seed_buyers(edges, _SHELF, seeds))
-    of_peers = graph.interactions_among(bought.select("user_id").distinct())
-    touched = of_peers.join(graph.belongs_to, "product_id").select(*_SHELF, "product_id")
-    entries = (
-        salted_join(bought, touched, _SHELF, split_by="seed_product_id")
-        .groupBy("seed_product_id", "product_id")
-        .agg(expr("count(*) AS peer_count"))
-        .join(splittable(product_sales(graph.purchases)), "product_id", "left")
-    )
-    return ranked(entries, "seed_product_id", _BY_SALES).select(*LIST_COLUMNS)
+    with shuffles_sized_for(graph.purchases, _ENTRIES_PER_EDGE):
+        edges = graph.purchases.join(graph.belongs_to, "product_id")
+        bought = materialize(_seed_buyers(edges, _SHELF, seeds))
+        of_peers = graph.interactions_among(bought.select("user_id").distinct())
+        touched = of_peers.join(graph.belongs_to, "product_id").select(*_SHELF, "product_id")
+        entries = (
+            salted_join(bought, touched, _SHELF, split_by="seed_product_id")
+            .groupBy("seed_product_id", "product_id")
+            .agg(expr("count(*) AS peer_count"))
+            .join(splittable(product_sales(graph.purchases)), "product_id", "left")
+        )
+        return materialize(ranked(entries, "seed_product_id", _BY_SALES).select(*LIST_COLUMNS))
 
 
 def cart_lists(graph: Graph, seeds: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import lit
 
 from basketlens.graph.model import Graph
-from basketlens.operators.parallel import salted_join, splittable, union_all
+from basketlens.operators.parallel import salted_join, shuffles_sized_for, splittable, union_all
 from basketlens.recommend.landing import landing_lists
 from basketlens.recommend.product_pages import (
     LIST_COLUMNS,
@@ -83,7 +83,10 @@ def answer_requests(graph: Graph, requests: DataFrame) -> DataFrame:
 
 def lists_per_interaction(graph: Graph, lists: DataFrame) -> DataFrame:
     """View or cart lists for every customer and seed that could ask for one."""
-    return _handed_out(graph, touched_seeds(graph.interactions), lists)
+    askers = touched_seeds(graph.interactions)
+    # A task of these joins sorts askers and entries, and a name outweighs the rest of its entry.
+    with shuffles_sized_for(askers, times=3):
+        return _handed_out(graph, askers, lists)
 
 
 def page_list_of(graph: Graph, page: str, user_id: int | None, product_id: int | None) -> DataFrame:
@@ -116,5 +119,5 @@ def _answer_product_page(graph: Graph, asked: DataFrame, page: str) -> DataFrame
 def _handed_out(graph: Graph, askers: DataFrame, lists: DataFrame) -> DataFrame:
     """Each asker with their seed's list. Many may ask for one long list, so the join is salted."""
     named = with_product_names(lists.select(*LIST_COLUMNS), graph.products)
-    answers = salted_join(askers, named, ["seed_product_id"], split_by=askers.columns[0])
+    answers = salted_join(askers, named, ["seed_product_id"], askers.columns[0], store_sides=True)
     return answers.select(*askers.columns, *named.columns[1:])
