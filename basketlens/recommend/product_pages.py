@@ -91,7 +91,8 @@ def seeds_with_a_list(graph: Graph, page: str) -> DataFrame:
 def page_lists(graph: Graph) -> DataFrame:
     """The view and the cart list of every product, told apart by `page`."""
     view = view_lists(graph).selectExpr("'view' AS page", "*")
-    return view.union(cart_lists(graph).selectExpr("'cart' AS page", "*"))
+    with shuffles_sized_for(graph.purchases, _ENTRIES_PER_EDGE):
+        return view.union(materialize(cart_lists(graph)).selectExpr("'cart' AS page", "*"))
 
 
 def _seed_buyers(edges: DataFrame, shelf: Sequence[str], seeds: DataFrame | None) -> DataFrame:

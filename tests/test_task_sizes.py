@@ -3,7 +3,7 @@
 import pytest
 
 from basketlens.operators import parallel
-from basketlens.plans import recommend
+from basketlens.plans import jobs, recommend
 from basketlens.sources.scratch import materialize
 from tests.skew import most_rows_in_a_task
 from tests.support import assert_matches_sql, write_shop
@@ -35,3 +35,7 @@ def assert_small_tasks(spark, tmp_path, monkeypatch, set_conf):
 
 def test_view_lists_are_made_and_handed_out_in_small_tasks(assert_small_tasks):
     assert_small_tasks(recommend.view_lists_per_interaction)
+
+
+def test_page_lists_are_made_and_sorted_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(jobs.product_page_lists)
