@@ -7,7 +7,7 @@ from basketlens.functions.events import IS_TRACEABLE
 from basketlens.functions.times import month_of
 from basketlens.graph.counts import USER_PRODUCT
 from basketlens.graph.model import Graph, product_sales
-from basketlens.operators.parallel import splittable, spread
+from basketlens.operators.parallel import shuffles_sized_for, splittable, spread
 from basketlens.operators.ranking import LIST_LENGTH
 from basketlens.operators.timelines import followed_within_a_day
 from basketlens.recommend.landing import landing_lists
@@ -28,6 +28,11 @@ def holdout_metrics(purchases: DataFrame, held_out: DataFrame, k: int = LIST_LEN
 
     All customers with a product in `held_out` are evaluated, whether or not they get a list.
     """
+    with shuffles_sized_for(purchases, times=2):
+        return materialize(_holdout_metrics(purchases, held_out, k))
+
+
+def _holdout_metrics(purchases: DataFrame, held_out: DataFrame, k: int) -> DataFrame:
     truth = materialize(held_out.join(purchases, "user_id", "semi"))
     landing = landing_lists(purchases, truth.select("user_id"), k)
     by_sales = "product_total_order DESC, product_id"

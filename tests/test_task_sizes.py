@@ -39,3 +39,7 @@ def test_view_lists_are_made_and_handed_out_in_small_tasks(assert_small_tasks):
 
 def test_page_lists_are_made_and_sorted_in_small_tasks(assert_small_tasks):
     assert_small_tasks(jobs.product_page_lists)
+
+
+def test_landing_lists_are_evaluated_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(recommend.landing_holdout_metrics)
