@@ -3,7 +3,7 @@
 import pytest
 
 from basketlens.operators import parallel
-from basketlens.plans import jobs, recommend
+from basketlens.plans import graph, jobs, recommend
 from basketlens.sources.scratch import materialize
 from tests.skew import most_rows_in_a_task
 from tests.support import assert_matches_sql, write_shop
@@ -43,3 +43,7 @@ def test_page_lists_are_made_and_sorted_in_small_tasks(assert_small_tasks):
 
 def test_landing_lists_are_evaluated_in_small_tasks(assert_small_tasks):
     assert_small_tasks(recommend.landing_holdout_metrics)
+
+
+def test_customers_are_compared_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(graph.similar_customers)
