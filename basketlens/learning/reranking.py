@@ -8,7 +8,7 @@ from basketlens.graph.counts import HELD_OUT, USER_PRODUCT
 from basketlens.graph.model import ShopGraph, interaction_edges
 from basketlens.learning.classifier import fit_logistic, held_out_by, save_model
 from basketlens.learning.reorders import order_histories
-from basketlens.operators.parallel import splittable
+from basketlens.operators.parallel import shuffles_sized_for, splittable
 from basketlens.operators.ranking import ranked
 from basketlens.recommend.landing import landing_lists
 from basketlens.sources.scratch import materialize
@@ -29,7 +29,7 @@ FEATURES = {
 def rerank_landing_lists(graph: ShopGraph, store: Store) -> DataFrame:
     """Order each landing list by the chance that a product is on the customer's next order."""
     examples = (
-        landing_lists(graph.purchases)
+        landing_lists(graph.purchases, in_blocks=True)
         .withColumnRenamed("rank", "base_rank")
         .join(order_histories(graph.shop.orders), "user_id")
         .join(graph.purchases, USER_PRODUCT, "left")
@@ -37,11 +37,12 @@ def rerank_landing_lists(graph: ShopGraph, store: Store) -> DataFrame:
         .join(graph.held_out.selectExpr("*", "1 AS hit"), USER_PRODUCT, "left")
         .selectExpr("*", held_out_by("user_id"), "if(labelled, coalesce(hit, 0), NULL) AS label")
     )
-    model, scored = fit_logistic(examples, FEATURES)
     columns = [*USER_PRODUCT, "score", "base_rank", "held_out", "rank"]
-    lists = materialize(
-        ranked(scored, "user_id", "probability DESC, base_rank").select(*columns, "label")
-    )
+    with shuffles_sized_for(graph.shop.events):
+        model, scored = fit_logistic(examples, FEATURES)
+        lists = materialize(
+            ranked(scored, "user_id", "probability DESC, base_rank").select(*columns, "label")
+        )
     quality = lists.where("held_out AND label = 1").selectExpr(
         "count(*) AS hits", "avg(1 / base_rank) AS base_mrr", "avg(1 / rank) AS learned_mrr"
     )

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from basketlens.recommend import landing
 from basketlens.session import build_session
 from basketlens.sources.store import Store
 from tests.odd_shop import odd_tables
@@ -77,3 +78,13 @@ def large_tables(set_conf):
     """Plan and split joins as on tables far too large to broadcast."""
     for name, value in LARGE_TABLE_SETTINGS.items():
         set_conf(name, value)
+
+
+@pytest.fixture
+def only_blocks(monkeypatch):
+    """Fail if any landing list is left to the joins, which make a row of each partial score."""
+
+    def refuse(*_):
+        pytest.fail("landing lists were summed row by row")
+
+    monkeypatch.setattr(landing, "SupportLists", refuse)
