@@ -7,7 +7,7 @@ from pyspark.sql.functions import expr
 
 from basketlens.graph.counts import USER_PRODUCT
 from basketlens.graph.model import customers_of, with_degrees
-from basketlens.operators.parallel import splittable
+from basketlens.operators.parallel import shuffles_sized_for, splittable
 from basketlens.operators.ranking import LIST_LENGTH, top_per_group
 from basketlens.recommend.best_sellers import fill_up, sales_positions
 from basketlens.recommend.landing import landing_lists
@@ -43,16 +43,20 @@ def learn_recommendations(
         ],
     )
     best = landing_lists(
-        model.withColumnRenamed("weight", "total_order"), k=k, exclude_owned=True
+        model.withColumnRenamed("weight", "total_order"), k=k, exclude_owned=True, in_blocks=True
     ).selectExpr(*USER_PRODUCT, f"score / {WEIGHT_SCALE} AS score")
 
-    def completed(lists: DataFrame) -> DataFrame:
-        filled = fill_up(lists, customers_of(purchases), purchases, positions, k)
+    def completed(lists: DataFrame, users: DataFrame) -> DataFrame:
+        filled = fill_up(lists, users, purchases, positions, k)
         scored = filled.selectExpr(*USER_PRODUCT, "coalesce(score, -position) AS score")
         return top_per_group(scored, "user_id", "score DESC, product_id", k)
 
-    lists = materialize(completed(best))
-    quality = _hit_rates(lists, completed(best.limit(0)), purchases, held_out)
+    with shuffles_sized_for(purchases):
+        lists = materialize(completed(best, customers_of(purchases)))
+        wanted = materialize(_ordered_candidates(held_out, purchases, positions))
+        # Best sellers can only hit a product that is among the first `k` beside the owned ones.
+        hopeful = customers_of(wanted.where(f"position <= size + {k:d}"))
+        quality = _hit_rates(lists, completed(best.limit(0), hopeful), wanted)
     store.commit({}, {"quality": quality})
     log.info("saved a model in %s with held-out quality %s", store.root, quality)
     return lists
@@ -93,12 +97,15 @@ def _edge_weights(purchases: DataFrame) -> DataFrame:
     return with_degrees(purchases).selectExpr(*USER_PRODUCT, weight)
 
 
-def _hit_rates(
-    lists: DataFrame, best_sellers: DataFrame, purchases: DataFrame, held_out: DataFrame
-) -> dict:
+def _ordered_candidates(orders: DataFrame, purchases: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ordered products that were new to a customer, with `position` and the basket's `size`."""
+    sizes = splittable(purchases.groupBy("user_id").agg(expr("count(*) AS size")))
+    new = orders.join(purchases, USER_PRODUCT, "anti")
+    return new.join(sizes, "user_id").join(positions, "product_id")
+
+
+def _hit_rates(lists: DataFrame, best_sellers: DataFrame, wanted: DataFrame) -> dict:
     """Among customers who went on to order a candidate, the share for whom each list had one."""
-    wanted = held_out.join(purchases, USER_PRODUCT, "anti")
-    wanted = wanted.join(purchases, "user_id", "semi").join(purchases, "product_id", "semi")
     users = (
         wanted.join(lists, USER_PRODUCT, "left")
         .join(best_sellers.selectExpr(*USER_PRODUCT, "rank AS sales_rank"), USER_PRODUCT, "left")

@@ -44,12 +44,12 @@ def fill_up(
     """
     listed = lists.select(*USER_PRODUCT)
     full = listed.groupBy("user_id").count().where(f"count >= {k:d}")
-    owned = purchases.groupBy("user_id").count()
+    short = materialize(users.join(full, "user_id", "anti"))
+    owned = materialize(purchases.join(short, "user_id", "semi").select(*USER_PRODUCT))
     fillers = (
-        users.join(full, "user_id", "anti")
-        .join(owned, "user_id", "left")
+        short.join(owned.groupBy("user_id").count(), "user_id", "left")
         .selectExpr("user_id", f"explode(sequence(1L, coalesce(count, 0) + {k:d})) AS position")
         .join(positions, "position")
-        .join(purchases.select(*USER_PRODUCT).union(listed), USER_PRODUCT, "anti")
+        .join(owned.union(listed.join(short, "user_id", "semi")), USER_PRODUCT, "anti")
     )
     return lists.unionByName(fillers, allowMissingColumns=True)
