@@ -34,7 +34,7 @@ def holdout_metrics(purchases: DataFrame, held_out: DataFrame, k: int = LIST_LEN
 
 def _holdout_metrics(purchases: DataFrame, held_out: DataFrame, k: int) -> DataFrame:
     truth = materialize(held_out.join(purchases, "user_id", "semi"))
-    landing = landing_lists(purchases, truth.select("user_id"), k)
+    landing = landing_lists(purchases, truth.select("user_id"), k, in_blocks=True)
     by_sales = "product_total_order DESC, product_id"
     best_sellers = (
         product_sales(purchases)
